@@ -203,3 +203,83 @@ def refresh_then_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = days.agg(F.max("date")).first()[0]
     res = jobs.merge(store, path, tables.diffs(spark, data_dir), days, as_of, table=None)
     return _summary(spark, data_dir, snapshot=store.read(res.path))
+
+
+# Reference SQL (DuckDB) for the snapshot and merge queries.
+
+TOWER_IDENTIFIER_SQL = f"SELECT *, {tables.IDENTIFIER_SQL} AS identifier FROM tower_export"
+
+TECHNOLOGY_FILTER_SQL = f"SELECT * FROM tower_export WHERE radio IN {tables.TECHNOLOGY_LIST_SQL}"
+
+INITIAL_SNAPSHOT_SQL = tables.SNAPSHOT_SQL
+
+SNAPSHOT_ROW_COUNT_SQL = f"SELECT cast(count(*) AS BIGINT) AS rows FROM ({tables.SNAPSHOT_SQL})"
+
+SNAPSHOT_PREVIEW_SQL = f"""
+SELECT * FROM ({tables.SNAPSHOT_SQL})
+ORDER BY identifier NULLS FIRST, radio NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST, range NULLS FIRST LIMIT 20
+"""
+
+TECHNOLOGY_PARTITION_SQL = f"SELECT lat, lon, range FROM ({tables.SNAPSHOT_SQL}) WHERE radio = 'LTE'"
+
+LAST_UPDATE_PER_TOWER_SQL = f"""
+SELECT identifier, max(updated) AS last_updated FROM ({tables.MANIFEST_CHANGES_SQL}) GROUP BY identifier
+"""
+
+LATEST_CHANGE_PER_TOWER_SQL = f"SELECT identifier, radio, lat, lon, range FROM ({tables.LATEST_CHANGES_SQL})"
+
+UNCHANGED_IDENTIFIERS_SQL = f"""
+SELECT DISTINCT identifier FROM ({tables.SNAPSHOT_SQL})
+WHERE identifier NOT IN (SELECT identifier FROM ({tables.LATEST_CHANGES_SQL}))
+"""
+
+UNCHANGED_TOWERS_SQL = f"""
+SELECT * FROM ({tables.SNAPSHOT_SQL}) WHERE identifier NOT IN (SELECT identifier FROM ({tables.LATEST_CHANGES_SQL}))
+"""
+
+MERGED_SNAPSHOT_SQL = tables.MERGED_SQL
+
+SNAPSHOT_AS_OF_SQL = tables.MERGED_SQL.replace(
+    "FROM tower_diffs d JOIN diff_manifest m", "FROM tower_diffs d JOIN (SELECT * FROM diff_manifest WHERE date <= DATE '2024-04-01') m"
+)
+
+REFRESHED_SNAPSHOT_SQL = f"SELECT *, DATE '2024-04-14' AS as_of FROM ({tables.MERGED_SQL})"
+
+# Day-by-day merging: each identifier ends with the rows of the last manifest
+# day on which it has a change with non-NULL updated (that day's latest).
+_DAY_CHANGES_SQL = f"""
+SELECT * FROM ({tables.MANIFEST_CHANGES_SQL}) WHERE updated IS NOT NULL AND radio IN {tables.TECHNOLOGY_LIST_SQL}
+"""
+_DAY_SURVIVORS_SQL = f"""
+SELECT c.* FROM ({_DAY_CHANGES_SQL}) c
+JOIN (SELECT identifier, diff_date, max(updated) AS m FROM ({_DAY_CHANGES_SQL}) GROUP BY ALL) x
+  ON c.identifier = x.identifier AND c.diff_date = x.diff_date AND c.updated = x.m
+"""
+SEQUENTIAL_MERGE_SQL = f"""
+SELECT s.* FROM ({tables.SNAPSHOT_SQL}) s WHERE s.identifier NOT IN (SELECT identifier FROM ({_DAY_CHANGES_SQL}))
+UNION ALL
+SELECT c.identifier, c.radio, c.lat, c.lon, c.range FROM ({_DAY_SURVIVORS_SQL}) c
+JOIN (SELECT identifier, max(diff_date) AS d FROM ({_DAY_CHANGES_SQL}) GROUP BY identifier) l
+  ON c.identifier = l.identifier AND c.diff_date = l.d
+"""
+
+# Rows per technology after each day: for each day D, the initial rows of
+# identifiers not changed up to D, plus each changed identifier's survivors
+# of its last change day up to D.
+DAILY_TOWER_COUNTS_SQL = f"""
+WITH days AS (SELECT date FROM diff_manifest),
+surv AS (SELECT identifier, diff_date, radio, count(*) AS n FROM ({_DAY_SURVIVORS_SQL}) GROUP BY ALL),
+lastd AS (SELECT d.date AS as_of, s.identifier, max(s.diff_date) AS ld FROM days d JOIN surv s ON s.diff_date <= d.date GROUP BY ALL),
+changed AS (SELECT l.as_of, s.radio, sum(s.n) AS n FROM lastd l JOIN surv s ON s.identifier = l.identifier AND s.diff_date = l.ld GROUP BY ALL),
+snap AS ({tables.SNAPSHOT_SQL}),
+kept AS (
+  SELECT d.date AS as_of, s.radio, count(*) AS n FROM days d JOIN snap s ON true
+  WHERE NOT EXISTS (SELECT 1 FROM lastd l WHERE l.as_of = d.date AND l.identifier = s.identifier)
+  GROUP BY ALL),
+grid AS (SELECT d.date AS as_of, r.radio FROM days d, (VALUES ('GSM'), ('UMTS'), ('LTE'), ('NR')) r(radio))
+SELECT g.as_of, g.radio, cast(coalesce(k.n, 0) + coalesce(c.n, 0) AS BIGINT) AS rows
+FROM grid g LEFT JOIN kept k ON g.as_of = k.as_of AND g.radio = k.radio
+LEFT JOIN changed c ON g.as_of = c.as_of AND g.radio = c.radio
+"""
+
+REFRESH_THEN_COVERAGE_SQL = tables.summary_sql(tables.MERGED_SQL)
