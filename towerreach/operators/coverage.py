@@ -184,22 +184,32 @@ def coverage_join(probes: DataFrame, snapshot: DataFrame, radius_m: float = EART
     return pairs.select("probe_id", "identifier", "radio", "distance_m")
 
 
-def coverage_summary(positions: DataFrame, snapshot: DataFrame, radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+def coverage_summary(
+    positions: DataFrame,
+    snapshot: DataFrame,
+    radius_m: float = EARTH_RADIUS_M,
+    extra_columns=(),
+) -> DataFrame:
     """One row per position: probe_id, lat, lon, gsm, umts, lte, nr counts.
 
     The pairs are reduced with a partial aggregate before they shuffle. The
     positions themselves join the same aggregate through a union (with no
     radio) rather than a later outer join, so positions with no tower in
-    reach get zeros without another shuffle.
+    reach get zeros without another shuffle. ``extra_columns`` of the
+    positions (functionally dependent on probe_id) are carried along.
     """
-    pairs = coverage_pairs(positions, snapshot, radius_m, position_columns=("probe_id",), tower_columns=("radio",))
-    pairs = pairs.select("probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon"), "radio")
-    base = positions.select("probe_id", "lat", "lon", F.lit(None).cast("string").alias("radio"))
+    extra = list(extra_columns)
+    pairs = coverage_pairs(
+        positions, snapshot, radius_m, position_columns=("probe_id", *extra), tower_columns=("radio",)
+    )
+    pairs = pairs.select("probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon"), *extra, "radio")
+    base = positions.select("probe_id", "lat", "lon", *extra, F.lit(None).cast("string").alias("radio"))
     both = base.unionByName(pairs)
     counts = [
         F.count(F.when(F.col("radio") == t, F.lit(1))).cast("bigint").alias(t.lower()) for t in TECHNOLOGIES
     ]
-    return both.groupBy("probe_id", "lat", "lon").agg(*counts)
+    out = both.groupBy("probe_id", "lat", "lon", *extra).agg(*counts)
+    return out.select("probe_id", "lat", "lon", *[t.lower() for t in TECHNOLOGIES], *extra)
 
 
 def reachable_count(summary: DataFrame) -> DataFrame:
