@@ -10,9 +10,9 @@ since distances are periodic in the angles.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding ASCII white space: space, tab, line feed, vertical tab, form feed,
-# carriage return.
-_EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage
+# return.
+ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 # A decimal number: sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
@@ -21,7 +21,8 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 def parse_coordinate(text) -> Column:
     """The nearest double to a valid coordinate text, else NULL."""
     c = F.col(text) if isinstance(text, str) else text
-    trimmed = F.regexp_replace(c, _EDGE_SPACE, "")
+    trimmed = F.btrim(c, F.lit(ASCII_SPACE))
     value = trimmed.try_cast("double")
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(trimmed.rlike(DECIMAL_PATTERN) & finite, value)
+    # The pattern excludes NaN and Infinity spellings; the bound rejects
+    # numbers too large for a double. NaN compares above every number.
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), F.when(F.abs(value) < F.lit(float("inf")), value))

@@ -42,11 +42,8 @@ MAX_LEVEL = 2
 # Added to the chord so that rounding in the unit vectors cannot drop a pair.
 CHORD_PAD = 1e-12
 
-_FINITE = F.lit(float("inf"))
-
-
 def _finite(c):
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < _FINITE)
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
 # --------------------------------------------------------------------------
@@ -103,44 +100,64 @@ def reachable_towers(towers: DataFrame) -> DataFrame:
     return towers.where(_finite(F.col("lat")) & _finite(F.col("lon")) & (F.col("range") > 0))
 
 
-def tower_cells(towers: DataFrame, radius_m: float = EARTH_RADIUS_M) -> DataFrame:
-    """Each reachable tower once per grid cell its reach box touches (1 to 8)."""
-    x, y, z = unit_vector("lat", "lon")
-    angle = F.least(F.col("range").cast("double") / F.lit(radius_m), F.lit(math.pi))
-    chord = F.lit(2.0) * F.sin(angle / 2) + F.lit(CHORD_PAD)
-    level = F.greatest(F.ceil(F.log2(chord * 2)).cast("int"), F.lit(MIN_LEVEL))
-    t = reachable_towers(towers).select("*", x.alias("_x"), y.alias("_y"), z.alias("_z"), chord.alias("_c"))
-    t = t.withColumn("_level", level.alias("_level"))
+def _cell_span(axis: str):
+    """All cell indices along one axis touched by [axis - c, axis + c]."""
     edge = F.pow(F.lit(2.0), F.col("_level"))
+    lo = F.floor((F.col(axis) - F.col("_c")) / edge)
+    hi = F.floor((F.col(axis) + F.col("_c")) / edge)
+    return F.sequence(lo, hi)
 
-    def span(axis):
-        lo = F.floor((F.col(axis) - F.col("_c")) / edge)
-        hi = F.floor((F.col(axis) + F.col("_c")) / edge)
-        return F.sequence(lo, hi)
 
-    t = t.withColumn("_ix", F.explode(span("_x")))
-    t = t.withColumn("_iy", F.explode(span("_y")))
-    t = t.withColumn("_iz", F.explode(span("_z")))
-    return t.drop("_x", "_y", "_z", "_c")
+def tower_cells(towers: DataFrame, radius_m: float = EARTH_RADIUS_M, columns=None) -> DataFrame:
+    """Each reachable tower once per grid cell its reach box touches (1 to 8).
+
+    Keeps ``columns`` (default: all) plus lat, lon, range and the cell key.
+    """
+    cols = list(columns) if columns is not None else [c for c in towers.columns if c not in ("lat", "lon", "range")]
+    x, y, z = unit_vector("lat", "lon")
+    angle = F.least(F.col("range").cast("double") / F.lit(radius_m), F.lit(math.pi))
+    chord = F.lit(2.0) * F.sin(angle / 2) + F.lit(CHORD_PAD)
+    # The padded chord of a reach near half the circumference can exceed 2;
+    # level MAX_LEVEL (edge 4) still spans every such box in two cells per axis.
+    level = F.least(F.greatest(F.ceil(F.log2(chord * 2)).cast("int"), F.lit(MIN_LEVEL)), F.lit(MAX_LEVEL))
+    keep = [*cols, "lat", "lon", "range"]
+    t = reachable_towers(towers).select(
+        *keep, x.alias("_x"), y.alias("_y"), z.alias("_z"), chord.alias("_c"), level.alias("_level")
+    )
+    t = t.select(*keep, "_level", "_y", "_z", "_c", F.explode(_cell_span("_x")).alias("_ix"))
+    t = t.select(*keep, "_level", "_ix", "_z", "_c", F.explode(_cell_span("_y")).alias("_iy"))
+    return t.select(*keep, "_level", "_ix", "_iy", F.explode(_cell_span("_z")).alias("_iz"))
 
 
-def position_cells(positions: DataFrame, levels: DataFrame) -> DataFrame:
+def position_cells(positions: DataFrame, levels: DataFrame, columns) -> DataFrame:
     """Each position once per grid level in ``levels``, in the cell holding it.
 
-    ``levels`` holds at most MAX_LEVEL - MIN_LEVEL + 1 rows, so the semi join
-    that keeps only the levels in use is broadcast with a fixed bound.
+    Keeps ``columns`` and the coordinates as ``_plat``/``_plon``. ``levels``
+    holds at most MAX_LEVEL - MIN_LEVEL + 1 rows, so the semi join that
+    keeps only the levels in use is broadcast with a fixed bound.
     """
     x, y, z = unit_vector("lat", "lon")
-    p = positions.select("*", x.alias("_x"), y.alias("_y"), z.alias("_z"))
-    p = p.withColumn("_level", F.explode(F.sequence(F.lit(MIN_LEVEL), F.lit(MAX_LEVEL))))
+    ok = _finite(F.col("lat")) & _finite(F.col("lon"))
+    p = positions.where(ok).select(
+        *columns,
+        F.col("lat").alias("_plat"),
+        F.col("lon").alias("_plon"),
+        x.alias("_x"),
+        y.alias("_y"),
+        z.alias("_z"),
+        F.explode(F.sequence(F.lit(MIN_LEVEL), F.lit(MAX_LEVEL))).alias("_level"),
+    )
     p = p.join(F.broadcast(levels), "_level", "left_semi")
     edge = F.pow(F.lit(2.0), F.col("_level"))
-    p = (
-        p.withColumn("_ix", F.floor(F.col("_x") / edge))
-        .withColumn("_iy", F.floor(F.col("_y") / edge))
-        .withColumn("_iz", F.floor(F.col("_z") / edge))
+    return p.select(
+        *columns,
+        "_plat",
+        "_plon",
+        "_level",
+        F.floor(F.col("_x") / edge).alias("_ix"),
+        F.floor(F.col("_y") / edge).alias("_iy"),
+        F.floor(F.col("_z") / edge).alias("_iz"),
     )
-    return p.drop("_x", "_y", "_z")
 
 
 CELL_KEY = ["_level", "_ix", "_iy", "_iz"]
@@ -157,25 +174,17 @@ def coverage_pairs(
 
     ``positions`` need ``lat``/``lon`` (doubles) and ``position_columns``;
     ``towers`` need ``lat``, ``lon``, ``range`` and ``tower_columns``. Only
-    the named columns travel through the shuffle.
+    the named columns travel through the shuffle. Output columns: the
+    position columns, ``_plat``, ``_plon``, the tower columns, ``range`` and
+    ``distance_m``.
     """
-    pos = positions.select(*position_columns, F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
-    pos = pos.where(_finite(F.col("_plat")) & _finite(F.col("_plon")))
-    tw = tower_cells(towers.select(*tower_columns, "lat", "lon", "range"), radius_m)
+    tw = tower_cells(towers, radius_m, tower_columns)
     levels = tw.select("_level").distinct()
-    pc = position_cells(pos.withColumnRenamed("_plat", "lat").withColumnRenamed("_plon", "lon"), levels)
-    pc = pc.withColumnRenamed("lat", "_plat").withColumnRenamed("lon", "_plon")
-    joined = pc.join(tw, CELL_KEY)
+    pc = position_cells(positions, levels, list(position_columns))
     d = haversine_m("_plat", "_plon", "lat", "lon", radius_m)
-    out = joined.select(
-        *position_columns,
-        "_plat",
-        "_plon",
-        *tower_columns,
-        "range",
-        d.alias("distance_m"),
-    ).where(F.col("range") > F.col("distance_m"))
-    return out
+    joined = pc.join(tw, CELL_KEY)
+    out = joined.select(*position_columns, "_plat", "_plon", *tower_columns, "range", d.alias("distance_m"))
+    return out.where(F.col("range") > F.col("distance_m"))
 
 
 def coverage_join(probes: DataFrame, snapshot: DataFrame, radius_m: float = EARTH_RADIUS_M) -> DataFrame:

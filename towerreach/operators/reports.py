@@ -15,7 +15,6 @@ from towerreach.operators.merge import last_update_per_tower, latest_change_rows
 from towerreach.operators.towers import is_technology
 from towerreach.schemas import KEY_FIELDS, TECHNOLOGIES
 
-_ONE = F.lit(1)
 
 
 def _bag_key(*cols):
@@ -25,7 +24,7 @@ def _bag_key(*cols):
 
 def technology_filter_report(raw: DataFrame) -> DataFrame:
     """(radio, rows, kept) per raw radio value, NULL its own group."""
-    return raw.groupBy("radio").agg(F.count(_ONE).alias("rows")).select(
+    return raw.groupBy("radio").agg(F.count(F.lit(1)).alias("rows")).select(
         "radio", "rows", is_technology("radio").alias("kept")
     )
 
@@ -40,7 +39,7 @@ def duplicate_rows(snapshot: DataFrame) -> DataFrame:
     """Identifiers with two or more snapshot rows, and how many distinct."""
     g = snapshot.groupBy("identifier").agg(
         F.max("radio").alias("radio"),
-        F.count(_ONE).alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.count_distinct(_bag_key("lat", "lon", "range")).alias("distinct_rows"),
     )
     return g.where(F.col("rows") >= 2)
@@ -57,7 +56,7 @@ def hash32_collisions(raw: DataFrame) -> DataFrame:
     ]
     keys = raw.where(F.col("radio").isin(*TECHNOLOGIES)).select(*fields).distinct()
     keyed = keys.select(tower_identifier_hash32().alias("identifier"))
-    g = keyed.groupBy("identifier").agg(F.count(_ONE).alias("towers"))
+    g = keyed.groupBy("identifier").agg(F.count(F.lit(1)).alias("towers"))
     return g.where(F.col("towers") >= 2)
 
 
@@ -68,11 +67,11 @@ def changes_per_file(keyed_diffs: DataFrame) -> DataFrame:
     the map side pre-aggregates, then per file.
     """
     per_tower = keyed_diffs.groupBy("file_name", "identifier").agg(
-        F.count(_ONE).alias("n"), F.count(F.when(F.col("updated").isNull(), _ONE)).alias("nn")
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("updated").isNull(), F.lit(1))).alias("nn")
     )
     g = per_tower.groupBy("file_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
-        F.count(_ONE).cast("bigint").alias("towers"),
+        F.count(F.lit(1)).cast("bigint").alias("towers"),
         F.sum("nn").cast("bigint").alias("null_updated"),
     )
     return g.select(file_name_day("file_name").alias("day"), "rows", "towers", "null_updated")
@@ -92,8 +91,8 @@ def late_rows_per_file(diffs: DataFrame) -> DataFrame:
     day = file_name_day("file_name")
     start = F.unix_timestamp(F.to_timestamp(F.date_sub(day, 1)))
     g = diffs.groupBy("file_name").agg(
-        F.count(_ONE).alias("rows"),
-        F.count(F.when(F.col("updated") < start, _ONE)).alias("late_rows"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("updated") < start, F.lit(1))).alias("late_rows"),
     )
     return g.select(file_name_day("file_name").alias("day"), "rows", "late_rows")
 
@@ -116,7 +115,7 @@ def tied_changes(keyed_changes: DataFrame) -> DataFrame:
     g = latest.groupBy("identifier").agg(
         F.max("radio").alias("radio"),
         F.max("updated").alias("last_updated"),
-        F.count(_ONE).alias("tied_rows"),
+        F.count(F.lit(1)).alias("tied_rows"),
         F.count_distinct(_bag_key("lat", "lon", "range")).alias("distinct_rows"),
     )
     return g.where(F.col("tied_rows") >= 2)
@@ -165,7 +164,7 @@ def new_towers_per_day(previous: DataFrame, keyed_changes: DataFrame, days: Data
         .agg(F.min("diff_date").alias("day"))
     )
     new = seen.join(previous.select("identifier"), "identifier", "left_anti")
-    per_day = new.groupBy("day").agg(F.count(_ONE).alias("new_towers"))
+    per_day = new.groupBy("day").agg(F.count(F.lit(1)).alias("new_towers"))
     all_days = days.select(F.col("date").alias("day")).distinct()
     out = all_days.join(per_day, "day", "left")
     return out.select("day", F.coalesce(F.col("new_towers"), F.lit(0)).cast("bigint").alias("new_towers"))
@@ -216,16 +215,16 @@ def merge_statistics(previous: DataFrame, latest_all: DataFrame, merged: DataFra
     x = latest_all.where(is_technology("radio"))
     touched = latest_all.select("identifier").distinct().select("identifier", F.lit(1).alias("_t"))
     p = previous.join(touched, "identifier", "left").agg(
-        F.count(_ONE).alias("previous_rows"),
-        F.count(F.when(F.col("_t").isNull(), _ONE)).alias("unchanged_rows"),
-        F.count(F.when(F.col("_t").isNotNull(), _ONE)).alias("replaced_rows"),
+        F.count(F.lit(1)).alias("previous_rows"),
+        F.count(F.when(F.col("_t").isNull(), F.lit(1))).alias("unchanged_rows"),
+        F.count(F.when(F.col("_t").isNotNull(), F.lit(1))).alias("replaced_rows"),
     )
     prev_ids = previous.select("identifier").distinct()
-    xs = x.agg(F.count(_ONE).alias("change_rows"))
+    xs = x.agg(F.count(F.lit(1)).alias("change_rows"))
     new_ids = x.select("identifier").distinct().join(prev_ids, "identifier", "left_anti").agg(
-        F.count(_ONE).alias("new_identifiers")
+        F.count(F.lit(1)).alias("new_identifiers")
     )
-    m = merged.agg(F.count(_ONE).alias("merged_rows"))
+    m = merged.agg(F.count(F.lit(1)).alias("merged_rows"))
     # Four one-row aggregates side by side; each is a single row, so these
     # joins on a constant never multiply rows.
     k = F.lit(0)
