@@ -34,13 +34,17 @@ def latest_change_rows(keyed: DataFrame) -> DataFrame:
     """Change rows whose updated equals their identifier's maximum, all columns.
 
     An aggregate and an equi-join rather than a window: a window partitioned
-    by identifier would put every row of a hot tower into one task, while the
-    aggregate pre-combines on the map side and the join can be split.
+    by identifier would put every row of a hot tower into one task. The join
+    key includes ``updated``, so the rows of a tower reported over and over
+    spread across partitions by their update times; only its latest rows
+    meet the single maximum row.
     """
-    last = last_update_per_tower(keyed).where(F.col("last_updated").isNotNull())
-    return keyed.join(last, "identifier").where(F.col("updated") == F.col("last_updated")).drop(
-        "last_updated"
+    last = (
+        last_update_per_tower(keyed)
+        .where(F.col("last_updated").isNotNull())
+        .withColumnRenamed("last_updated", "updated")
     )
+    return keyed.join(last, ["identifier", "updated"]).select(*keyed.columns)
 
 
 def latest_changes(keyed: DataFrame) -> DataFrame:

@@ -124,14 +124,21 @@ def tied_changes(keyed_changes: DataFrame) -> DataFrame:
 def ignored_rows(keyed_changes: DataFrame) -> DataFrame:
     """Change rows that do not reach the merged snapshot, with the reason.
 
-    Reasons, first applying: 'technology', 'null_updated', 'superseded'.
+    Reasons, first applying: 'technology', 'null_updated', 'superseded'. A
+    row is superseded when it does not carry its identifier's latest
+    ``updated``; the test is a join on (identifier, updated), so a tower
+    reported over and over spreads across partitions.
     """
-    last = last_update_per_tower(keyed_changes)
-    j = keyed_changes.join(last, "identifier", "left")
+    latest = (
+        last_update_per_tower(keyed_changes)
+        .where(F.col("last_updated").isNotNull())
+        .select("identifier", F.col("last_updated").alias("updated"), F.lit(True).alias("_latest"))
+    )
+    j = keyed_changes.join(latest, ["identifier", "updated"], "left")
     reason = (
         F.when(~is_technology("radio"), F.lit("technology"))
         .when(F.col("updated").isNull(), F.lit("null_updated"))
-        .when(F.col("updated") < F.col("last_updated"), F.lit("superseded"))
+        .when(F.col("_latest").isNull(), F.lit("superseded"))
     )
     out = j.select("identifier", "file_name", "radio", "updated", reason.alias("reason"))
     return out.where(F.col("reason").isNotNull())
