@@ -110,3 +110,42 @@ def test_reach_of_nearly_half_the_earth(spark):
     towers = spark.createDataFrame([("t", "NR", 0.0, 0.0, 20037496)], SNAP)
     got = sorted(r.probe_id for r in cov.coverage_join(probes, towers).collect())
     assert got == [0, 1]
+
+
+def test_hot_cell_is_split_by_adaptive_execution(spark):
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        # Made-up positions: a third in one small spot, the rest over the globe;
+        # one tower in fifty stands at that spot.
+        pos = spark.range(30000).select(
+            F.col("id").alias("probe_id"),
+            F.when(F.col("id") % 3 == 0, F.lit(48.1) + F.rand(1) * 0.001).otherwise(F.rand(2) * 160 - 80).alias("lat"),
+            F.when(F.col("id") % 3 == 0, F.lit(11.5) + F.rand(3) * 0.001).otherwise(F.rand(4) * 360 - 180).alias("lon"),
+        )
+        tw = spark.range(5000).select(
+            F.col("id").cast("string").alias("identifier"),
+            F.lit("LTE").alias("radio"),
+            F.when(F.col("id") % 50 == 0, F.lit(48.1) + F.rand(5) * 0.002).otherwise(F.rand(6) * 160 - 80).alias("lat"),
+            F.when(F.col("id") % 50 == 0, F.lit(11.5) + F.rand(7) * 0.002).otherwise(F.rand(8) * 360 - 180).alias("lon"),
+            F.lit(800).alias("range"),
+        )
+        per_probe = cov.coverage_join(pos, tw).groupBy("probe_id").count()
+        rows = per_probe.collect()
+        plan = per_probe._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan
+        assert sum(r[1] for r in rows) >= 10000 * 100
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
