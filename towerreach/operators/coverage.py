@@ -169,6 +169,7 @@ def coverage_pairs(
     radius_m: float = EARTH_RADIUS_M,
     position_columns=("probe_id",),
     tower_columns=("identifier", "radio"),
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Every (position, tower) pair with range > distance, with ``distance_m``.
 
@@ -176,9 +177,11 @@ def coverage_pairs(
     ``towers`` need ``lat``, ``lon``, ``range`` and ``tower_columns``. Only
     the named columns travel through the shuffle. Output columns: the
     position columns, ``_plat``, ``_plon``, the tower columns, ``range`` and
-    ``distance_m``.
+    ``distance_m``. ``cells``, when given, is ``tower_cells(towers, radius_m,
+    tower_columns)`` computed once and stored, for repeated lookups against
+    the same snapshot.
     """
-    tw = tower_cells(towers, radius_m, tower_columns)
+    tw = tower_cells(towers, radius_m, tower_columns) if cells is None else cells
     levels = tw.select("_level").distinct()
     pc = position_cells(positions, levels, list(position_columns))
     d = haversine_m("_plat", "_plon", "lat", "lon", radius_m)
@@ -198,6 +201,7 @@ def coverage_summary(
     snapshot: DataFrame,
     radius_m: float = EARTH_RADIUS_M,
     extra_columns=(),
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """One row per position: probe_id, lat, lon, gsm, umts, lte, nr counts.
 
@@ -206,10 +210,11 @@ def coverage_summary(
     radio) rather than a later outer join, so positions with no tower in
     reach get zeros without another shuffle. ``extra_columns`` of the
     positions (functionally dependent on probe_id) are carried along.
+    ``cells`` are precomputed tower cells with column ``radio``.
     """
     extra = list(extra_columns)
     pairs = coverage_pairs(
-        positions, snapshot, radius_m, position_columns=("probe_id", *extra), tower_columns=("radio",)
+        positions, snapshot, radius_m, position_columns=("probe_id", *extra), tower_columns=("radio",), cells=cells
     )
     pairs = pairs.select("probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon"), *extra, "radio")
     base = positions.select("probe_id", "lat", "lon", *extra, F.lit(None).cast("string").alias("radio"))
