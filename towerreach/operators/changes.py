@@ -20,14 +20,24 @@ def day_files(days: DataFrame) -> DataFrame:
     return days.select("date", diff_file_name("date").alias("file_name")).where(F.col("date").isNotNull()).distinct()
 
 
+def day_list(days: DataFrame) -> list[dt.date]:
+    """The distinct dates of a day list, ascending, on the driver.
+
+    Day lists hold one row per calendar day, so this is a few hundred values
+    at most; they become a literal filter the Parquet reader can use.
+    """
+    return sorted(r[0] for r in days.where(F.col("date").isNotNull()).select("date").distinct().collect())
+
+
 def changes_of_days(diffs: DataFrame, days: DataFrame) -> DataFrame:
     """Rows of the change files of ``days``, with ``diff_date`` added.
 
-    ``days`` is one row per day and is broadcast; the change rows stream
-    through the join without a shuffle.
+    The day list becomes a literal ``file_name IN (...)`` filter, pushed to
+    the scan: change rows are stored grouped by file, so row groups of other
+    days are skipped by their statistics.
     """
-    names = F.broadcast(day_files(days).select(F.col("file_name").alias("_fn"), F.col("date").alias("diff_date")))
-    return diffs.join(names, diffs["file_name"] == names["_fn"], "inner").drop("_fn")
+    names = [f"{d:%Y-%m-%d}.csv" for d in day_list(days)]
+    return diffs.where(F.col("file_name").isin(names)).withColumn("diff_date", file_name_day("file_name"))
 
 
 def present_files(diffs: DataFrame) -> DataFrame:

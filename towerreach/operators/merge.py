@@ -17,7 +17,8 @@ those joins are split by adaptive execution's skew-join handling.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerreach.operators.towers import is_technology, snapshot_projection, with_identifier
+from towerreach.operators.towers import snapshot_projection, with_identifier
+from towerreach.schemas import TECHNOLOGIES
 
 
 def keyed_changes(changes: DataFrame, key_mode: str = "md5") -> DataFrame:
@@ -74,14 +75,21 @@ def merge_snapshot(previous: DataFrame, changes: DataFrame, key_mode: str = "md5
     """The merged snapshot: unchanged previous rows plus surviving changes.
 
     ``changes`` are raw tower rows (14 columns). In md5 mode the technology
-    filter is applied to the changes before the aggregate: radio is part of
-    the key, so a dropped row can never share an identifier with a kept one,
-    and filtering first shrinks every shuffle. In hash32 mode a dropped CDMA
-    row can collide with a kept tower and must still remove it, so the
-    filter comes last, as the original application did.
+    filter is applied to the changes first (and reaches the scan): radio is
+    part of the key, so a dropped row can never share an identifier with a
+    kept one, and filtering first shrinks every shuffle. In hash32 mode a
+    dropped CDMA row can collide with a kept tower and must still remove it,
+    so the filter comes last, as the original application did.
+
+    The identifiers with a surviving change are exactly those with a non-NULL
+    maximum ``updated``, so the anti join reads the aggregate directly and
+    its shuffle is shared with the join that picks the latest rows.
     """
     if key_mode == "md5":
-        changes = changes.where(is_technology("radio"))
-    latest = latest_changes(keyed_changes(changes, key_mode))
-    merged = unchanged_rows(previous, latest).unionByName(latest)
-    return merged.where(is_technology("radio"))
+        changes = changes.where(F.col("radio").isin(*TECHNOLOGIES))
+    keyed = keyed_changes(changes, key_mode)
+    last = last_update_per_tower(keyed).where(F.col("last_updated").isNotNull())
+    latest = keyed.join(last.withColumnRenamed("last_updated", "updated"), ["identifier", "updated"])
+    kept = previous.join(last.select("identifier"), "identifier", "left_anti")
+    merged = kept.unionByName(snapshot_projection(latest))
+    return merged.where(F.col("radio").isin(*TECHNOLOGIES))
