@@ -253,3 +253,30 @@ def coverage_rates(summary: DataFrame) -> DataFrame:
         F.col("covered").cast("bigint").alias("covered"),
         F.when(F.col("probes") > 0, F.col("covered") / F.col("probes")).alias("share"),
     )
+
+
+def gap_cells(summary: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
+    """Uncovered positions counted per latitude/longitude cell.
+
+    Longitudes are wrapped into [-180, 180) first, so 360.5 and 0.5 share a
+    cell. Output: (cell_lat, cell_lon) of the cell's south-west corner in
+    degrees, and probes = the number of uncovered positions in it.
+    """
+    lon = F.pmod(F.col("lon") + 180.0, F.lit(360.0)) - 180.0
+    size = F.lit(float(cell_degrees))
+    cells = uncovered(summary).select(
+        (F.floor(F.col("lat") / size) * size).alias("cell_lat"),
+        (F.floor(lon / size) * size).alias("cell_lon"),
+    )
+    return cells.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("probes"))
+
+
+def lookups_per_day(probes: DataFrame) -> DataFrame:
+    """Per day of ``requested_at``: lookups received, valid and rejected."""
+    ok = parse_coordinate("lat").isNotNull() & parse_coordinate("lon").isNotNull()
+    g = probes.groupBy(F.to_date("requested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(ok, F.lit(1))).alias("valid"),
+        F.count(F.when(~ok, F.lit(1))).alias("rejected"),
+    )
+    return g
