@@ -1,6 +1,7 @@
 """Snapshot jobs over a data folder: load, merge, refresh, export, history."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,20 @@ from towerreach.sources.jdbc import read_jdbc
 from towerreach.sources.snapshot import TABLE_NAME, SnapshotStore, read_technology
 from towerreach.schemas import SNAPSHOT_COLUMNS
 
-# An in-process database for the database copy when no server is given.
-LOCAL_JDBC_URL = "jdbc:derby:memory:towerreach;create=true"
+# Column types for an in-process Derby database, which would otherwise store
+# strings as CLOB (not comparable in filters).
 LOCAL_JDBC_COLUMN_TYPES = "identifier VARCHAR(64), radio VARCHAR(32)"
 
 
-def _export_local(snapshot: DataFrame, url: str = LOCAL_JDBC_URL) -> None:
+def local_jdbc_url() -> str:
+    """A new in-process database, so concurrent jobs never share a table."""
+    return f"jdbc:derby:memory:towerreach_{uuid.uuid4().hex};create=true"
+
+
+def _export_local(snapshot: DataFrame, url: str | None = None) -> str:
+    url = url or local_jdbc_url()
     jobs.export_jdbc(snapshot, url, TABLE_NAME, column_types=LOCAL_JDBC_COLUMN_TYPES)
+    return url
 
 
 def _seeded_store(spark: SparkSession, data_dir: str, key_mode: str = "md5") -> tuple[SnapshotStore, str]:
@@ -103,8 +111,8 @@ def scan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_snapshot_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies the initial snapshot into the in-process database and reads it back."""
     snap = tables.initial_snapshot(spark, data_dir)
-    _export_local(snap)
-    back = read_jdbc(spark, LOCAL_JDBC_URL, TABLE_NAME)
+    url = _export_local(snap)
+    back = read_jdbc(spark, url, TABLE_NAME)
     return back.select(
         F.col("IDENTIFIER").cast("string").alias("identifier"),
         F.col("RADIO").cast("string").alias("radio"),
