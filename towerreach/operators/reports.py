@@ -193,14 +193,16 @@ def bag_difference(left: DataFrame, right: DataFrame, cols, left_label: str, rig
 def snapshot_delta(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per identifier whose rows differ: status and row counts before/after.
 
-    Both snapshots are shuffled once on identifier; the two aggregates that
-    follow reuse that partitioning.
+    Rows are first counted per distinct (identifier, radio, lat, lon, range)
+    value with map-side partial aggregation, so a tower with many identical
+    rows is collapsed before any shuffle; the per-identifier aggregate then
+    sees one row per distinct value.
     """
     cols = ["identifier", "radio", "lat", "lon", "range"]
     both = before.select(*cols, F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(
         after.select(*cols, F.lit(0).alias("b"), F.lit(1).alias("a"))
     )
-    per_value = both.repartition("identifier").groupBy(*cols).agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
+    per_value = both.groupBy(*cols).agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
     per_id = per_value.groupBy("identifier").agg(
         F.sum("b").cast("bigint").alias("rows_before"),
         F.sum("a").cast("bigint").alias("rows_after"),
