@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from towerreach.functions.geo import haversine_m, unit_vector
 from towerreach.functions.positions import parse_coordinate
 from towerreach.schemas import EARTH_RADIUS_M, TECHNOLOGIES
+from towerreach.sources.files import work_root
 
 # Finest and coarsest grid levels. Cells at MIN_LEVEL have an edge of 2^-14
 # of the Earth radius (about 390 m); a chord never exceeds 2, so level 2 holds
@@ -280,3 +281,44 @@ def lookups_per_day(probes: DataFrame) -> DataFrame:
         F.count(F.when(~ok, F.lit(1))).alias("rejected"),
     )
     return g
+
+
+def coverage_changes(
+    positions: DataFrame, before: DataFrame, after: DataFrame, radius_m: float = EARTH_RADIUS_M
+) -> DataFrame:
+    """(probe_id, radio, before, after) where a position's count changed.
+
+    Work follows the size of the change, not of the snapshots:
+
+    1. The two snapshots are compared as bags of reachable (radio, lat, lon,
+       range) rows; each differing value gets a weight, its count after
+       minus its count before. Unchanged towers drop out here.
+    2. All positions are joined with the weighted differing towers; a
+       position and technology whose weights do not sum to zero changed.
+    3. Only those positions are joined with the whole ``before`` snapshot to
+       get their previous counts; ``after`` is previous plus the change.
+    """
+    cols = ["radio", "lat", "lon", "range"]
+    tagged = reachable_towers(before).select(*cols, F.lit(-1).alias("_w")).unionByName(
+        reachable_towers(after).select(*cols, F.lit(1).alias("_w"))
+    )
+    delta = tagged.groupBy(*cols).agg(F.sum("_w").alias("_w")).where(F.col("_w") != 0)
+    moved = coverage_pairs(positions, delta, radius_m, position_columns=("probe_id",), tower_columns=("radio", "_w"))
+    change = (
+        moved.groupBy("probe_id", "_plat", "_plon", "radio")
+        .agg(F.sum("_w").alias("_d"))
+        .where((F.col("_d") != 0) & F.col("radio").isin(*TECHNOLOGIES))
+    )
+    # Used twice below: materialised once (in the checkpoint directory) so
+    # the join with the differing towers is not run again.
+    work_root(positions.sparkSession)
+    change = change.checkpoint()
+    affected = change.select("probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon")).distinct()
+    prior = (
+        coverage_pairs(affected, before, radius_m, position_columns=("probe_id",), tower_columns=("radio",))
+        .groupBy("probe_id", "radio")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    out = change.join(prior, ["probe_id", "radio"], "left")
+    was = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    return out.select("probe_id", "radio", was.alias("before"), (was + F.col("_d")).cast("bigint").alias("after"))

@@ -131,20 +131,9 @@ def key_mode_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_change_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(probe_id, radio, before, after) where the merge changed the count.
-
-    Both snapshots go through one grid join, each tower tagged with the
-    snapshot it belongs to, so the positions are shuffled once.
-    """
+    """(probe_id, radio, before, after) where the merge changed the count."""
     pos = cov.valid_positions(tables.probes(spark, data_dir)).select("probe_id", "lat", "lon")
-    before = tables.initial_snapshot(spark, data_dir).withColumn("_side", F.lit(0))
-    after = merged_snapshot(spark, data_dir).withColumn("_side", F.lit(1))
-    pairs = cov.coverage_pairs(pos, before.unionByName(after), tower_columns=("radio", "_side"))
-    g = pairs.groupBy("probe_id", "radio").agg(
-        F.count(F.when(F.col("_side") == 0, F.lit(1))).cast("bigint").alias("before"),
-        F.count(F.when(F.col("_side") == 1, F.lit(1))).cast("bigint").alias("after"),
-    )
-    return g.where((F.col("before") != F.col("after")) & F.col("radio").isin(*TECHNOLOGIES))
+    return cov.coverage_changes(pos, tables.initial_snapshot(spark, data_dir), merged_snapshot(spark, data_dir))
 
 
 def lookup_position(
