@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from towerreach.plans import snapshots, tables
 from towerreach.sources import files
-from towerreach.sources.jdbc import postgres_partition_ddl, read_jdbc, write_jdbc
+from towerreach.sources.jdbc import postgres_partition_ddl, read_jdbc, union_view_ddl, write_jdbc
 from towerreach.sources.snapshot import read_technology, register_table, write_snapshot
 from towerreach.sources.towers_csv import read_manifest, read_towers
 
@@ -66,10 +66,21 @@ def test_jdbc_export_twice_keeps_one_copy(spark, sf001):
         write_jdbc(snap, url, "cell_towers", column_types=snapshots.LOCAL_JDBC_COLUMN_TYPES)
     back = read_jdbc(spark, url, "cell_towers")
     assert back.count() == snap.count()
+    lte = read_jdbc(spark, url, "cell_towers_lte")
+    assert lte.count() == snap.where(F.col("radio") == "LTE").count()
+    assert {r[0] for r in lte.select("RADIO").distinct().collect()} == {"LTE"}
     got = sorted((tuple(r) for r in back.collect()), key=str)
     assert got == sorted((tuple(r) for r in snap.collect()), key=str)
 
 
+def test_union_view_ddl_text():
+    ddl = union_view_ddl("cell_towers")
+    assert ddl.startswith(
+        'CREATE VIEW cell_towers AS SELECT "identifier", "radio", "lat", "lon", "range" FROM cell_towers_gsm'
+    )
+    assert ddl.count("UNION ALL") == 3
+
+
 def test_postgres_partition_ddl_text():
     ddl = postgres_partition_ddl("cell_towers")
     assert ddl.startswith("PARTITION BY LIST (radio);")

@@ -109,9 +109,13 @@ def scan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_snapshot_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copies the initial snapshot into the in-process database and reads it back."""
-    snap = tables.initial_snapshot(spark, data_dir)
-    url = _export_local(snap)
+    """Copies the stored initial snapshot into an in-process database and reads it back.
+
+    Each technology's child table is filled from that technology's partition
+    folder only.
+    """
+    store, path = _seeded_store(spark, data_dir)
+    url = _export_local(store.read(path))
     back = read_jdbc(spark, url, TABLE_NAME)
     return back.select(
         F.col("IDENTIFIER").cast("string").alias("identifier"),
