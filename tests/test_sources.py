@@ -1,6 +1,5 @@
 import datetime as dt
 import gzip
-import os
 
 from pyspark.sql import functions as F
 

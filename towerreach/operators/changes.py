@@ -73,8 +73,3 @@ def require_files(days: DataFrame, diffs: DataFrame) -> None:
     if missing:
         names = ", ".join(f"{d:%Y-%m-%d}.csv" for d in missing)
         raise FileNotFoundError(f"change files missing: {names}")
-
-
-def file_days(diffs: DataFrame) -> DataFrame:
-    """The day named by each row's file."""
-    return diffs.withColumn("diff_date", file_name_day("file_name"))

@@ -16,7 +16,6 @@ from towerreach.operators.towers import is_technology
 from towerreach.schemas import KEY_FIELDS, TECHNOLOGIES
 
 
-
 def _bag_key(*cols):
     """A struct usable in COUNT(DISTINCT ...) with NULL fields equal."""
     return F.struct(*[F.col(c) for c in cols])
