@@ -210,10 +210,11 @@ def refresh_then_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the pending files, writes the snapshot, then answers all lookups."""
     from towerreach.plans.coverage import _summary
 
-    store, path = _seeded_store(spark, data_dir)
+    store = SnapshotStore(spark, files.fresh_dir(spark, "snapshots"))
     days = tables.manifest(spark, data_dir)
     as_of = days.agg(F.max("date")).first()[0]
-    res = jobs.merge(store, path, tables.diffs(spark, data_dir), days, as_of, table=None)
+    previous = tables.initial_snapshot(spark, data_dir)
+    res = jobs.merge(store, previous, tables.diffs(spark, data_dir), days, as_of, table=None)
     return _summary(spark, data_dir, snapshot=store.read(res.path))
 
 
