@@ -37,3 +37,15 @@ def test_sequential_merge_and_daily_counts(spark, inputs):
     for d in days:
         for radio in ("GSM", "UMTS", "LTE", "NR"):
             assert counts[(d, radio)] == want_counts.get((d, radio), 0)
+
+
+def test_history_versions_reproduce_every_day(spark, inputs):
+    from towerreach.operators.history import tower_history, valid_on
+
+    prev, changes, days = inputs
+    history = tower_history(prev, changes)
+    cols = ["identifier", "radio", "lat", "lon", "range"]
+    for d in (days[0], days[len(days) // 2], days[-1]):
+        want = sequential_merge(prev, changes.where(F.col("diff_date") <= F.lit(d)))
+        got = valid_on(history, d).select(*cols)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -18,6 +18,7 @@ CASES = {
     "technology_coverage_rates": (coverage.technology_coverage_rates, coverage.TECHNOLOGY_COVERAGE_RATES_SQL),
     "coverage_summary": (coverage.coverage_summary, coverage.COVERAGE_SUMMARY_SQL),
     "coverage_gap_cells": (coverage.coverage_gap_cells, coverage.COVERAGE_GAP_CELLS_SQL),
+    "coverage_at_request_time": (coverage.coverage_at_request_time, coverage.COVERAGE_AT_REQUEST_TIME_SQL),
     "lookups_per_day": (coverage.lookups_per_day, coverage.LOOKUPS_PER_DAY_SQL),
     "coverage_summary_compat": (coverage.coverage_summary_compat, coverage.COVERAGE_SUMMARY_LEGACY_RADIUS_SQL),
     "coverage_change_after_merge": (reports.coverage_change_after_merge, reports.COVERAGE_CHANGE_AFTER_MERGE_SQL),

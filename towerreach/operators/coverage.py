@@ -322,3 +322,34 @@ def coverage_changes(
     out = change.join(prior, ["probe_id", "radio"], "left")
     was = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     return out.select("probe_id", "radio", was.alias("before"), (was + F.col("_d")).cast("bigint").alias("after"))
+
+
+def coverage_as_of(positions: DataFrame, history: DataFrame, radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+    """Coverage of each position against the snapshot version of its ``as_of`` day.
+
+    ``positions`` have probe_id, lat, lon, as_of (date) and requested_at;
+    ``history`` comes from ``operators.history.tower_history``. The grid join
+    runs over all versions of the towers and keeps the pairs whose version
+    is valid on the position's day: an as-of join expressed as an equi-join
+    on grid cells plus an interval condition.
+    """
+    pairs = coverage_pairs(
+        positions,
+        history,
+        radius_m,
+        position_columns=("probe_id", "as_of", "requested_at"),
+        tower_columns=("radio", "valid_from", "valid_to"),
+    )
+    d = F.col("as_of")
+    valid = (F.col("valid_from").isNull() | (F.col("valid_from") <= d)) & (
+        F.col("valid_to").isNull() | (d < F.col("valid_to"))
+    )
+    pairs = pairs.where(valid).select(
+        "probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon"), "as_of", "requested_at", "radio"
+    )
+    base = positions.select("probe_id", "lat", "lon", "as_of", "requested_at", F.lit(None).cast("string").alias("radio"))
+    counts = [
+        F.count(F.when(F.col("radio") == t, F.lit(1))).cast("bigint").alias(t.lower()) for t in TECHNOLOGIES
+    ]
+    out = base.unionByName(pairs).groupBy("probe_id", "lat", "lon", "as_of", "requested_at").agg(*counts)
+    return out.select("probe_id", "requested_at", "as_of", "lat", "lon", *[t.lower() for t in TECHNOLOGIES])
