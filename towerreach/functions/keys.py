@@ -5,9 +5,10 @@ MD5 of those fields joined by ':' with NULL written as empty text; at 128 bits
 collisions are negligible, unlike a 32-bit hash, where about n^2 / 2^33 pairs
 of distinct towers share a key and a change to one deletes the other.
 
-The ``hash32`` mode reproduces the original application's key: Spark's
-``hash`` (Murmur3, seed 42) over the eight fields, with ``cell`` and
-``created`` narrowed to 32-bit integers first, as the original read them.
+The ``hash32`` mode reproduces the legacy key, for comparing with snapshots
+built by older loads: Spark's ``hash`` (Murmur3, seed 42) over the eight
+fields, with ``cell`` and ``created`` narrowed to 32-bit integers first, as
+the legacy 32-bit reader stored them.
 """
 
 from pyspark.sql import Column

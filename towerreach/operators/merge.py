@@ -79,7 +79,7 @@ def merge_snapshot(previous: DataFrame, changes: DataFrame, key_mode: str = "md5
     part of the key, so a dropped row can never share an identifier with a
     kept one, and filtering first shrinks every shuffle. In hash32 mode a
     dropped CDMA row can collide with a kept tower and must still remove it,
-    so the filter comes last, as the original application did.
+    so the filter comes last, as the legacy merge did.
 
     The identifiers with a surviving change are exactly those with a non-NULL
     maximum ``updated``, so the anti join reads the aggregate directly and

@@ -17,8 +17,8 @@ KEY_FIELDS = ("radio", "mcc", "net", "area", "cell", "unit", "changeable", "crea
 # Columns of a snapshot row.
 SNAPSHOT_COLUMNS = ("identifier", "radio", "lat", "lon", "range")
 
-# WGS 84 equatorial radius in metres, and the radius the original application
-# used (ten times too large), kept for reproducing its published counts.
+# WGS 84 equatorial radius in metres, and the legacy radius (ten times too
+# large), kept so that counts computed with it can be reproduced.
 EARTH_RADIUS_M = 6_378_137.0
 LEGACY_EARTH_RADIUS_M = 63_781_370.0
 
