@@ -101,6 +101,21 @@ def reachable_towers(towers: DataFrame) -> DataFrame:
     return towers.where(_finite(F.col("lat")) & _finite(F.col("lon")) & (F.col("range") > 0))
 
 
+def _chord_and_level(radius_m: float):
+    """Padded chord of a tower's reach and its grid level, from ``range``."""
+    angle = F.least(F.col("range").cast("double") / F.lit(radius_m), F.lit(math.pi))
+    chord = F.lit(2.0) * F.sin(angle / 2) + F.lit(CHORD_PAD)
+    # The padded chord of a reach near half the circumference can exceed 2;
+    # level MAX_LEVEL (edge 4) still spans every such box in two cells per axis.
+    level = F.least(F.greatest(F.ceil(F.log2(chord * 2)).cast("int"), F.lit(MIN_LEVEL)), F.lit(MAX_LEVEL))
+    return chord, level
+
+
+def tower_levels(towers: DataFrame, radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+    """The distinct grid levels used by reachable towers (at most 17 rows)."""
+    return reachable_towers(towers).select(_chord_and_level(radius_m)[1].alias("_level")).distinct()
+
+
 def _cell_span(axis: str):
     """All cell indices along one axis touched by [axis - c, axis + c]."""
     edge = F.pow(F.lit(2.0), F.col("_level"))
@@ -116,11 +131,7 @@ def tower_cells(towers: DataFrame, radius_m: float = EARTH_RADIUS_M, columns=Non
     """
     cols = list(columns) if columns is not None else [c for c in towers.columns if c not in ("lat", "lon", "range")]
     x, y, z = unit_vector("lat", "lon")
-    angle = F.least(F.col("range").cast("double") / F.lit(radius_m), F.lit(math.pi))
-    chord = F.lit(2.0) * F.sin(angle / 2) + F.lit(CHORD_PAD)
-    # The padded chord of a reach near half the circumference can exceed 2;
-    # level MAX_LEVEL (edge 4) still spans every such box in two cells per axis.
-    level = F.least(F.greatest(F.ceil(F.log2(chord * 2)).cast("int"), F.lit(MIN_LEVEL)), F.lit(MAX_LEVEL))
+    chord, level = _chord_and_level(radius_m)
     keep = [*cols, "lat", "lon", "range"]
     t = reachable_towers(towers).select(
         *keep, x.alias("_x"), y.alias("_y"), z.alias("_z"), chord.alias("_c"), level.alias("_level")
@@ -182,8 +193,12 @@ def coverage_pairs(
     tower_columns)`` computed once and stored, for repeated lookups against
     the same snapshot.
     """
-    tw = tower_cells(towers, radius_m, tower_columns) if cells is None else cells
-    levels = tw.select("_level").distinct()
+    if cells is None:
+        tw = tower_cells(towers, radius_m, tower_columns)
+        levels = tower_levels(towers, radius_m)
+    else:
+        tw = cells
+        levels = cells.select("_level").distinct()
     pc = position_cells(positions, levels, list(position_columns))
     d = haversine_m("_plat", "_plon", "lat", "lon", radius_m)
     joined = pc.join(tw, CELL_KEY)
