@@ -63,3 +63,14 @@ def test_reports_have_no_python(spark, sf001):
     for fn in (reports.tie_changes, reports.snapshot_delta, reports.ignored_diff_rows):
         plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan
+
+
+def test_late_rows_do_not_depend_on_the_session_time_zone(spark, sf001):
+    utc = sorted(map(tuple, reports.late_change_rows(spark, sf001).collect()))
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = sorted(map(tuple, reports.late_change_rows(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", tz)
+    assert utc == other

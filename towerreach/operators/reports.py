@@ -88,7 +88,9 @@ def late_rows_per_file(diffs: DataFrame) -> DataFrame:
     The file for day D covers changes from D-1 00:00 UTC.
     """
     day = file_name_day("file_name")
-    start = F.unix_timestamp(F.to_timestamp(F.date_sub(day, 1)))
+    # Epoch seconds of D-1 00:00 UTC by date arithmetic, independent of the
+    # session time zone.
+    start = (F.datediff(day, F.lit("1970-01-01").cast("date")) - 1).cast("bigint") * 86400
     g = diffs.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("updated") < start, F.lit(1))).alias("late_rows"),
