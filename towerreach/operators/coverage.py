@@ -101,6 +101,18 @@ def reachable_towers(towers: DataFrame) -> DataFrame:
     return towers.where(_finite(F.col("lat")) & _finite(F.col("lon")) & (F.col("range") > 0))
 
 
+def weighted_towers(towers: DataFrame, extra_columns=()) -> DataFrame:
+    """Reachable tower rows collapsed to distinct values with a multiplicity.
+
+    Counting queries only need how many rows of a technology stand at a
+    position with a range, so identical rows become one row with weight
+    ``_w``. The aggregate is combined map-side, so a tower copied millions
+    of times ships one row per task and enters the grid join once.
+    """
+    keys = ["radio", "lat", "lon", "range", *extra_columns]
+    return reachable_towers(towers).groupBy(*keys).agg(F.count(F.lit(1)).alias("_w"))
+
+
 def _chord_and_level(radius_m: float):
     """Padded chord of a tower's reach and its grid level, from ``range``."""
     angle = F.least(F.col("range").cast("double") / F.lit(radius_m), F.lit(math.pi))
@@ -221,22 +233,36 @@ def coverage_summary(
 ) -> DataFrame:
     """One row per position: probe_id, lat, lon, gsm, umts, lte, nr counts.
 
-    The pairs are reduced with a partial aggregate before they shuffle. The
+    Identical tower rows are collapsed to weighted rows first (see
+    ``weighted_towers``), so repeated rows count each time without each
+    entering the join. The pairs are reduced with a partial aggregate
+    before they shuffle. The
     positions themselves join the same aggregate through a union (with no
     radio) rather than a later outer join, so positions with no tower in
     reach get zeros without another shuffle. ``extra_columns`` of the
     positions (functionally dependent on probe_id) are carried along.
-    ``cells`` are precomputed tower cells with column ``radio``.
+    ``cells`` are precomputed tower cells with ``radio`` and, if weighted,
+    ``_w``.
     """
     extra = list(extra_columns)
+    if cells is None:
+        towers, tower_cols = weighted_towers(snapshot), ("radio", "_w")
+    else:
+        towers, tower_cols = snapshot, tuple(c for c in ("radio", "_w") if c in cells.columns)
     pairs = coverage_pairs(
-        positions, snapshot, radius_m, position_columns=("probe_id", *extra), tower_columns=("radio",), cells=cells
+        positions, towers, radius_m, position_columns=("probe_id", *extra), tower_columns=tower_cols, cells=cells
+    )
+    weight = F.col("_w") if "_w" in tower_cols else F.lit(1)
+    pairs = pairs.select(
+        "probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon"), *extra, "radio", weight.alias("_w")
+    )
+    base = positions.select(
+        "probe_id", "lat", "lon", *extra, F.lit(None).cast("string").alias("radio"), F.lit(0).cast("bigint").alias("_w")
     )
-    pairs = pairs.select("probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon"), *extra, "radio")
-    base = positions.select("probe_id", "lat", "lon", *extra, F.lit(None).cast("string").alias("radio"))
     both = base.unionByName(pairs)
     counts = [
-        F.count(F.when(F.col("radio") == t, F.lit(1))).cast("bigint").alias(t.lower()) for t in TECHNOLOGIES
+        F.sum(F.when(F.col("radio") == t, F.col("_w")).otherwise(F.lit(0))).cast("bigint").alias(t.lower())
+        for t in TECHNOLOGIES
     ]
     out = both.groupBy("probe_id", "lat", "lon", *extra).agg(*counts)
     return out.select("probe_id", "lat", "lon", *[t.lower() for t in TECHNOLOGIES], *extra)
@@ -330,9 +356,11 @@ def coverage_changes(
     change = change.checkpoint()
     affected = change.select("probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon")).distinct()
     prior = (
-        coverage_pairs(affected, before, radius_m, position_columns=("probe_id",), tower_columns=("radio",))
+        coverage_pairs(
+            affected, weighted_towers(before), radius_m, position_columns=("probe_id",), tower_columns=("radio", "_w")
+        )
         .groupBy("probe_id", "radio")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_w").alias("_n"))
     )
     out = change.join(prior, ["probe_id", "radio"], "left")
     was = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
@@ -348,23 +376,33 @@ def coverage_as_of(positions: DataFrame, history: DataFrame, radius_m: float = E
     is valid on the position's day: an as-of join expressed as an equi-join
     on grid cells plus an interval condition.
     """
+    versions = weighted_towers(history, ("valid_from", "valid_to"))
     pairs = coverage_pairs(
         positions,
-        history,
+        versions,
         radius_m,
         position_columns=("probe_id", "as_of", "requested_at"),
-        tower_columns=("radio", "valid_from", "valid_to"),
+        tower_columns=("radio", "valid_from", "valid_to", "_w"),
     )
     d = F.col("as_of")
     valid = (F.col("valid_from").isNull() | (F.col("valid_from") <= d)) & (
         F.col("valid_to").isNull() | (d < F.col("valid_to"))
     )
     pairs = pairs.where(valid).select(
-        "probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon"), "as_of", "requested_at", "radio"
+        "probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon"), "as_of", "requested_at", "radio", "_w"
+    )
+    base = positions.select(
+        "probe_id",
+        "lat",
+        "lon",
+        "as_of",
+        "requested_at",
+        F.lit(None).cast("string").alias("radio"),
+        F.lit(0).cast("bigint").alias("_w"),
     )
-    base = positions.select("probe_id", "lat", "lon", "as_of", "requested_at", F.lit(None).cast("string").alias("radio"))
     counts = [
-        F.count(F.when(F.col("radio") == t, F.lit(1))).cast("bigint").alias(t.lower()) for t in TECHNOLOGIES
+        F.sum(F.when(F.col("radio") == t, F.col("_w")).otherwise(F.lit(0))).cast("bigint").alias(t.lower())
+        for t in TECHNOLOGIES
     ]
     out = base.unionByName(pairs).groupBy("probe_id", "lat", "lon", "as_of", "requested_at").agg(*counts)
     return out.select("probe_id", "requested_at", "as_of", "lat", "lon", *[t.lower() for t in TECHNOLOGIES])
