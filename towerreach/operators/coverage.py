@@ -233,14 +233,13 @@ def coverage_summary(
 ) -> DataFrame:
     """One row per position: probe_id, lat, lon, gsm, umts, lte, nr counts.
 
-    Identical tower rows are collapsed to weighted rows first (see
-    ``weighted_towers``), so repeated rows count each time without each
-    entering the join. The pairs are reduced with a partial aggregate
-    before they shuffle. The
-    positions themselves join the same aggregate through a union (with no
-    radio) rather than a later outer join, so positions with no tower in
-    reach get zeros without another shuffle. ``extra_columns`` of the
-    positions (functionally dependent on probe_id) are carried along.
+    Work is done per distinct spot, not per request: positions collapse to
+    distinct (lat, lon) (combined map-side, so a position sent by a third of
+    all clients is one row), identical tower rows collapse to weighted rows
+    (see ``weighted_towers``), the grid join runs on those, and the counts
+    per spot join back to every request at that spot. Spots with no tower
+    in reach get zeros through a union into the same aggregate, not an
+    outer join. ``extra_columns`` of the positions are carried through.
     ``cells`` are precomputed tower cells with ``radio`` and, if weighted,
     ``_w``.
     """
@@ -249,22 +248,22 @@ def coverage_summary(
         towers, tower_cols = weighted_towers(snapshot), ("radio", "_w")
     else:
         towers, tower_cols = snapshot, tuple(c for c in ("radio", "_w") if c in cells.columns)
-    pairs = coverage_pairs(
-        positions, towers, radius_m, position_columns=("probe_id", *extra), tower_columns=tower_cols, cells=cells
-    )
+    spots = positions.select("lat", "lon").distinct()
+    pairs = coverage_pairs(spots, towers, radius_m, position_columns=(), tower_columns=tower_cols, cells=cells)
     weight = F.col("_w") if "_w" in tower_cols else F.lit(1)
-    pairs = pairs.select(
-        "probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon"), *extra, "radio", weight.alias("_w")
-    )
-    base = positions.select(
-        "probe_id", "lat", "lon", *extra, F.lit(None).cast("string").alias("radio"), F.lit(0).cast("bigint").alias("_w")
+    pairs = pairs.select("_plat", "_plon", "radio", weight.cast("bigint").alias("_w"))
+    base = spots.select(
+        F.col("lat").alias("_plat"),
+        F.col("lon").alias("_plon"),
+        F.lit(None).cast("string").alias("radio"),
+        F.lit(0).cast("bigint").alias("_w"),
     )
-    both = base.unionByName(pairs)
     counts = [
         F.sum(F.when(F.col("radio") == t, F.col("_w")).otherwise(F.lit(0))).cast("bigint").alias(t.lower())
         for t in TECHNOLOGIES
     ]
-    out = both.groupBy("probe_id", "lat", "lon", *extra).agg(*counts)
+    per_spot = base.unionByName(pairs).groupBy("_plat", "_plon").agg(*counts)
+    out = positions.join(per_spot, (positions["lat"] == per_spot["_plat"]) & (positions["lon"] == per_spot["_plon"]))
     return out.select("probe_id", "lat", "lon", *[t.lower() for t in TECHNOLOGIES], *extra)
 
 
