@@ -370,32 +370,30 @@ def coverage_as_of(positions: DataFrame, history: DataFrame, radius_m: float = E
     """Coverage of each position against the snapshot version of its ``as_of`` day.
 
     ``positions`` have probe_id, lat, lon, as_of (date) and requested_at;
-    ``history`` comes from ``operators.history.tower_history``. The grid join
-    runs over all versions of the towers and keeps the pairs whose version
-    is valid on the position's day: an as-of join expressed as an equi-join
-    on grid cells plus an interval condition.
+    ``history`` comes from ``operators.history.tower_history``. Requests
+    collapse to distinct (lat, lon, as_of) spots and tower versions to
+    weighted distinct rows; the grid join runs over all versions and keeps
+    the pairs whose version is valid on the spot's day: an as-of join
+    expressed as an equi-join on grid cells plus an interval condition.
     """
     versions = weighted_towers(history, ("valid_from", "valid_to"))
+    spots = positions.select("lat", "lon", "as_of").distinct()
     pairs = coverage_pairs(
-        positions,
+        spots,
         versions,
         radius_m,
-        position_columns=("probe_id", "as_of", "requested_at"),
+        position_columns=("as_of",),
         tower_columns=("radio", "valid_from", "valid_to", "_w"),
     )
     d = F.col("as_of")
     valid = (F.col("valid_from").isNull() | (F.col("valid_from") <= d)) & (
         F.col("valid_to").isNull() | (d < F.col("valid_to"))
     )
-    pairs = pairs.where(valid).select(
-        "probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon"), "as_of", "requested_at", "radio", "_w"
-    )
-    base = positions.select(
-        "probe_id",
-        "lat",
-        "lon",
+    pairs = pairs.where(valid).select("_plat", "_plon", "as_of", "radio", "_w")
+    base = spots.select(
+        F.col("lat").alias("_plat"),
+        F.col("lon").alias("_plon"),
         "as_of",
-        "requested_at",
         F.lit(None).cast("string").alias("radio"),
         F.lit(0).cast("bigint").alias("_w"),
     )
@@ -403,5 +401,13 @@ def coverage_as_of(positions: DataFrame, history: DataFrame, radius_m: float = E
         F.sum(F.when(F.col("radio") == t, F.col("_w")).otherwise(F.lit(0))).cast("bigint").alias(t.lower())
         for t in TECHNOLOGIES
     ]
-    out = base.unionByName(pairs).groupBy("probe_id", "lat", "lon", "as_of", "requested_at").agg(*counts)
+    per_spot = base.unionByName(pairs).groupBy("_plat", "_plon", "as_of").agg(*counts).withColumnRenamed("as_of", "_d")
+    cond = (
+        (positions["lat"] == per_spot["_plat"])
+        & (positions["lon"] == per_spot["_plon"])
+        & (positions["as_of"] == per_spot["_d"])
+    )
+    out = positions.join(per_spot, cond)
     return out.select("probe_id", "requested_at", "as_of", "lat", "lon", *[t.lower() for t in TECHNOLOGIES])
+
+
