@@ -54,6 +54,7 @@ CASES = {
     "snapshot_as_of": (snapshots.snapshot_as_of, snapshots.SNAPSHOT_AS_OF_SQL),
     "merge_days_sequentially": (snapshots.merge_days_sequentially, snapshots.SEQUENTIAL_MERGE_SQL),
     "daily_tower_counts": (snapshots.daily_tower_counts, snapshots.DAILY_TOWER_COUNTS_SQL),
+    "tower_history": (snapshots.tower_history, snapshots.TOWER_HISTORY_SQL),
     "refresh_snapshot": (snapshots.refresh_snapshot, snapshots.REFRESHED_SNAPSHOT_SQL),
     "refresh_then_coverage": (snapshots.refresh_then_coverage, snapshots.REFRESH_THEN_COVERAGE_SQL),
     "streaming_coverage_lookups": (streams.streaming_coverage_lookups, coverage.STREAMED_LOOKUPS_SQL),

@@ -190,6 +190,16 @@ def merge_days_sequentially(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.sequential_merge(prev, tables.manifest_changes(spark, data_dir))
 
 
+def tower_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every snapshot row, with the days it is valid.
+
+    valid_from NULL: an initial row; valid_to NULL: still current. The
+    snapshot after any manifest day D is ``valid_from <= D < valid_to``.
+    """
+    prev = tables.initial_snapshot(spark, data_dir)
+    return history.tower_history(prev, tables.manifest_changes(spark, data_dir))
+
+
 def daily_tower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per technology after each day of a day-by-day merge."""
     prev = tables.initial_snapshot(spark, data_dir)
@@ -296,3 +306,15 @@ LEFT JOIN changed c ON g.as_of = c.as_of AND g.radio = c.radio
 """
 
 REFRESH_THEN_COVERAGE_SQL = tables.summary_sql(tables.MERGED_SQL)
+
+TOWER_HISTORY_SQL = f"""
+WITH days AS (SELECT DISTINCT identifier, diff_date FROM ({_DAY_SURVIVORS_SQL})),
+spans AS (SELECT identifier, diff_date,
+                 lead(diff_date) OVER (PARTITION BY identifier ORDER BY diff_date) AS valid_to FROM days),
+first AS (SELECT identifier, min(diff_date) AS valid_to FROM days GROUP BY identifier)
+SELECT s.identifier, s.radio, s.lat, s.lon, s.range, CAST(NULL AS DATE) AS valid_from, f.valid_to
+FROM ({tables.SNAPSHOT_SQL}) s LEFT JOIN first f ON s.identifier = f.identifier
+UNION ALL
+SELECT v.identifier, v.radio, v.lat, v.lon, v.range, v.diff_date AS valid_from, p.valid_to
+FROM ({_DAY_SURVIVORS_SQL}) v JOIN spans p ON v.identifier = p.identifier AND v.diff_date = p.diff_date
+"""
