@@ -1,3 +1,6 @@
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.murmur3 import spark_hash
@@ -74,3 +77,47 @@ def test_late_rows_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", tz)
     assert utc == other
+
+
+def _brute_hash32_merge(export_rows, diff_rows):
+    """The legacy-key merge in plain Python: latest rows per 32-bit key among
+    all radios, replacing every snapshot row of the key, then the filter."""
+    techs = {"GSM", "UMTS", "LTE", "NR"}
+
+    def key(r):
+        return spark_hash([_narrow(r[c]) if c in ("cell", "created") else r[c] for c in KEY_FIELDS])
+
+    snap = [(key(r), r.radio, r.lat, r.lon, r.range) for r in export_rows if r.radio in techs]
+    latest = {}
+    for r in diff_rows:
+        if r.updated is None:
+            continue
+        k = key(r)
+        best = latest.get(k)
+        if best is None or r.updated > best[0]:
+            latest[k] = (r.updated, [r])
+        elif r.updated == best[0]:
+            best[1].append(r)
+    changed = set(latest)
+    out = [row for row in snap if row[0] not in changed]
+    for k, (_, rows) in latest.items():
+        out += [(k, r.radio, r.lat, r.lon, r.range) for r in rows]
+    return [row for row in out if row[1] in techs]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_legacy_key_load_and_merge_brute_force(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    export_rows = tables.export(spark, data_dir).collect()
+    days = {f"{r.date:%Y-%m-%d}.csv" for r in tables.manifest(spark, data_dir).collect()}
+    diff_rows = [r for r in tables.diffs(spark, data_dir).collect() if r.file_name in days]
+    want_load = sorted((
+        (spark_hash([_narrow(r[c]) if c in ("cell", "created") else r[c] for c in KEY_FIELDS]), r.radio, r.lat, r.lon, r.range)
+        for r in export_rows
+        if r.radio in {"GSM", "UMTS", "LTE", "NR"}
+    ), key=str)
+    got_load = sorted(map(tuple, snapshots.initial_load_compat(spark, data_dir).collect()), key=str)
+    assert got_load == want_load
+    want = sorted(_brute_hash32_merge(export_rows, diff_rows), key=str)
+    got = sorted(map(tuple, snapshots.merge_diffs_compat(spark, data_dir).collect()), key=str)
+    assert got == want
