@@ -44,19 +44,17 @@ def join(*parts: str) -> str:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``. When that is unset (a local
-    session), a folder under the SQL warehouse is set as the checkpoint
-    directory, so that lineage cuts and intermediate tables still land in
-    storage every executor can reach.
+    It is the directory that the session checkpoints to: the one given to
+    ``setCheckpointDir``, or the setting ``spark.checkpoint.dir``. Executors
+    must all reach it, so there is no local fallback.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        conf = join(warehouse, "_towerreach_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", conf)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf
+    folder = spark.sparkContext.getCheckpointDir()
+    if folder is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
