@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from towerreach.operators.merge import merge_snapshot
 from towerreach.plans import jobs, tables
 from towerreach.sources import files
 from towerreach.sources.snapshot import SnapshotStore
+from towerreach.sources.towers_csv import read_diff_files
 
 DAY = dt.date(2024, 3, 15)
 
@@ -50,6 +52,29 @@ def test_refresh_in_steps_matches_sequential_days(spark, sf001, store):
     jobs.refresh(spark, store, dt.date(2024, 4, 1), diffs=d, table=None)
     jobs.refresh(spark, store, dt.date(2024, 4, 14), diffs=d, table=None)
     assert [x[0] for x in store.complete()] == [DAY, dt.date(2024, 4, 1), dt.date(2024, 4, 14)]
+    first = merge_snapshot(tables.initial_snapshot(spark, sf001), d.where("file_name > '2024-03-15.csv' and file_name < '2024-04-02'"))
+    second = merge_snapshot(first, d.where("file_name > '2024-04-02'"))
+    columns = ["identifier", "radio", "lat", "lon", "range"]
+    assert _rows(store.read(store.current()[1]).select(columns)) == _rows(second.select(columns))
+
+
+def test_day_with_a_header_only_file_is_empty(spark, sf001, store, tmp_path):
+    from tests.test_merge_cases import HEADER
+
+    jobs.refresh(spark, store, DAY, export=tables.export(spark, sf001), table=None)
+    before = _rows(store.read(store.current()[1]))
+    (tmp_path / "2024-03-16.csv").write_text(HEADER)
+    day = dt.date(2024, 3, 16)
+    changes = read_diff_files(spark, str(tmp_path), [day])
+    assert jobs.refresh(spark, store, day, diffs=changes, table=None, files_checked=True).action == "merge"
+    assert _rows(store.read(store.current()[1])) == before
+
+
+def test_latest_run_of_a_day_is_current(spark, store):
+    row = lambda n: spark.createDataFrame([("a", "GSM", 1.0, 1.0, n)], "identifier string, radio string, lat double, lon double, range int")
+    for n in range(4):
+        path, _ = store.write(row(n), DAY)
+        assert store.current() == (DAY, path)
 
 
 def test_no_pending_day_does_nothing(spark, sf001, store):

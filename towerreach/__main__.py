@@ -61,7 +61,7 @@ def _refresh(spark, args) -> None:
         elif args.diffs:
             days = day_list(calendar_days(spark, mark, args.as_of))
             diffs = read_diff_files(spark, args.diffs, days)
-    res = jobs.refresh(spark, store, args.as_of, export=export, diffs=diffs)
+    res = jobs.refresh(spark, store, args.as_of, export=export, diffs=diffs, files_checked=bool(args.diffs and not args.diff_table))
     print(f"{res.action}: as_of {res.as_of}, rows {res.rows}, path {res.path}")
 
 

@@ -69,7 +69,7 @@ def pending_days(spark: SparkSession, diffs: DataFrame, mark: dt.date, as_of: dt
 
 def require_files(days: DataFrame, diffs: DataFrame) -> None:
     """Raises FileNotFoundError naming the days of ``days`` without a change file."""
-    missing = [r[0] for r in missing_days(days, diffs).orderBy("date").take(20)]
+    missing = [r[0] for r in missing_days(days, diffs).orderBy("date").collect()]
     if missing:
         names = ", ".join(f"{d:%Y-%m-%d}.csv" for d in missing)
         raise FileNotFoundError(f"change files missing: {names}")

@@ -61,12 +61,17 @@ def technology_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the export: snapshot written, table registered, database copy.
+    """Loads the export table of a data folder; see ``load_export``."""
+    return load_export(spark, tables.export(spark, data_dir))
+
+
+def load_export(spark: SparkSession, export: DataFrame) -> DataFrame:
+    """Loads an export: snapshot written, table registered, database copy.
 
     Returns the snapshot read back from the registered table.
     """
     store = SnapshotStore(spark, files.fresh_dir(spark, "snapshots"))
-    res = jobs.initial_load(store, tables.export(spark, data_dir), tables.EXPORT_DAY, table=TABLE_NAME)
+    res = jobs.initial_load(store, export, tables.EXPORT_DAY, table=TABLE_NAME)
     print(f"initial load: {res.rows} rows written to {res.path}")
     snap = store.read(res.path)
     _export_local(snap)
@@ -158,15 +163,21 @@ def merged_snapshot(spark: SparkSession, data_dir: str, key_mode: str = "md5") -
 
 
 def merge_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the manifest's days into the stored initial snapshot.
+    """Merges the manifest's days of a data folder; see ``merge_changes``."""
+    days = tables.manifest(spark, data_dir)
+    return merge_changes(spark, tables.export(spark, data_dir), tables.diffs(spark, data_dir), days)
+
+
+def merge_changes(spark: SparkSession, export: DataFrame, diffs: DataFrame, days: DataFrame, files_checked: bool = False) -> DataFrame:
+    """Merges the change rows of ``days`` into the stored snapshot of an export.
 
     The new snapshot is written to its own folder and copied to the
     database; the rows are returned as read back from the new folder.
     """
-    store, path = _seeded_store(spark, data_dir)
-    days = tables.manifest(spark, data_dir)
+    store = SnapshotStore(spark, files.fresh_dir(spark, "snapshots"))
+    path = jobs.initial_load(store, export, tables.EXPORT_DAY, table=None).path
     as_of = days.agg(F.max("date")).first()[0]
-    res = jobs.merge(store, path, tables.diffs(spark, data_dir), days, as_of, table=TABLE_NAME)
+    res = jobs.merge(store, path, diffs, days, as_of, table=TABLE_NAME, files_checked=files_checked)
     snap = store.read(res.path)
     _export_local(snap)
     return snap

@@ -12,22 +12,9 @@ from towerreach.operators.towers import build_snapshot
 EXPORT_DAY = dt.date(2024, 3, 15)
 
 
-def table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Table ``name`` of a data folder, spread over the cluster's cores.
-
-    A small Parquet file is one input partition, so the costly per-row work
-    (key hashing, coordinate parsing, cell generation, distance tests)
-    would run in a single task. When a table has fewer partitions than the
-    cluster has cores it is redistributed round-robin; large tables, which
-    arrive in many splits, are left as they are. Filters and column pruning
-    still reach the scan below the redistribution. Tables small by
-    construction (a day list) pass ``spread=False``.
-    """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a data folder."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def export(spark, data_dir) -> DataFrame:
@@ -39,7 +26,7 @@ def diffs(spark, data_dir) -> DataFrame:
 
 
 def manifest(spark, data_dir) -> DataFrame:
-    return table(spark, data_dir, "diff_manifest", spread=False)
+    return table(spark, data_dir, "diff_manifest")
 
 
 def probes(spark, data_dir) -> DataFrame:

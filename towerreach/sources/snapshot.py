@@ -5,7 +5,8 @@ so a lookup of one technology reads only that folder (a partition filter,
 visible as ``PartitionFilters`` in the plan). Snapshots are always written
 to a new folder: overwriting the folder a plan reads from destroys the data.
 
-The store keeps each snapshot in ``<root>/as_of=<yyyy-MM-dd>/run=<id>``.
+The store keeps each snapshot in ``<root>/as_of=<yyyy-MM-dd>/run=<n>-<id>``,
+where n rises with each run for a day, so that the latest run sorts last.
 Spark's ``_SUCCESS`` marker, written when the job commits, marks a complete
 snapshot; the newest complete one is current and its date is the high-water
 mark. A failed run leaves an incomplete folder that is never read, so the
@@ -99,7 +100,9 @@ class SnapshotStore:
         return read_snapshot(self.spark, path, self.key_mode)
 
     def new_path(self, as_of: dt.date) -> str:
-        return files.join(self.root, f"as_of={as_of:%Y-%m-%d}/run={uuid.uuid4().hex}")
+        day = files.join(self.root, f"as_of={as_of:%Y-%m-%d}")
+        runs = [int(name.split("=")[1].split("-")[0]) for name in files.list_dirs(self.spark, day) if "-" in name]
+        return files.join(day, f"run={max(runs, default=0) + 1:09d}-{uuid.uuid4().hex}")
 
     def write(self, snapshot: DataFrame, as_of: dt.date, table: str | None = None) -> tuple[str, int]:
         """Writes a complete snapshot for ``as_of``; returns (path, rows)."""
