@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerreach.llm.words import ALPHANUMERIC, hash_words
+from towerreach.llm.words import ALPHANUMERIC, hash_words, parts
 from towerreach.sources.files import work_root
 
 _FOUND = (
@@ -140,7 +140,7 @@ class _Items:
 
 def _scan(items: _Items, last: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             hashes, bounds = hash_words(batch["text"], ALPHANUMERIC, lower=True)
             hits, named = batch["hits"].to_pylist(), batch["items"].to_pylist()
             longest = batch["longest"].to_pylist()

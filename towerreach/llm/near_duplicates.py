@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerreach.llm.words import NOT_BLANK, hash_words, mix, windows
+from towerreach.llm.words import NOT_BLANK, hash_words, mix, parts, windows
 from towerreach.sources.files import fresh_dir
 
 _PART = 1 << 15
@@ -64,7 +64,7 @@ def _half_keys(sets: np.ndarray, bounds: np.ndarray, groups: int, rows: int) ->
 
 def _signatures(shingle: int, groups: int, rows: int):
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets, bounds = _sets(batch["text"], shingle)
             keys = _half_keys(sets, bounds, groups, rows)
             totals = [np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(x, dtype=np.uint64))) for x in (sets, mix(sets))]
@@ -84,7 +84,7 @@ def _signatures(shingle: int, groups: int, rows: int):
 
 def _shingles(shingle: int):
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets, bounds = _sets(batch["text"], shingle)
             values = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sets.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], values], names=["doc_id", "shingles"])

@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerreach.llm.tokens import Encoder, read_tokenizer, slices
+from towerreach.llm.tokens import Encoder, read_tokenizer
+from towerreach.llm.words import parts
 from towerreach.sources.files import fresh_dir
 
 _PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, is_open boolean, tokens array<int>"
@@ -128,7 +129,7 @@ def _pack(tokenizer: str, end_id: int, size: int, windows: int, max_padding: int
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer, end_id)
         packer = _Packer(size, windows, max_padding, TaskContext.get().partitionId() << 36)
-        for part in (p for batch in batches for p in slices(batch, "text", 4 << 20)):
+        for part in parts(batches, 2 << 20):
             ids, bounds = encoder.encode(part["text"])
             for doc_id, first, stop in zip(part["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                 number = stop - first

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerreach.llm.words import NOT_BLANK, hash_pieces, text_bytes, windows, word_starts
+from towerreach.llm.words import NOT_BLANK, hash_pieces, parts, text_bytes, windows, word_starts
 
 _SYMBOLS = np.array([chr(b) in "#*$%&|<>" for b in range(256)])
 _BLANKS = b" \t\n\x0b\x0c\r"
@@ -28,7 +28,7 @@ def _counts(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts(batches):
         data, bounds = text_bytes(batch["text"])
         in_word = NOT_BLANK[data]
         starts = word_starts(in_word, bounds)

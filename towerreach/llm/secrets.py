@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from towerreach.llm.spans import mask, scan_texts
-from towerreach.llm.words import LOWER
+from towerreach.llm.words import LOWER, parts
 
 
 class Rule(NamedTuple):
@@ -192,7 +192,7 @@ def mask_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     scan = _scan(rules)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             texts = batch["text"].to_pylist()
             found = scan([t or "" for t in texts])
             changed = {n: mask(texts[n], spans) for n, spans in enumerate(found) if spans}

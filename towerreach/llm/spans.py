@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerreach.llm.words import parts
+
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 _FOUND = "spans array<struct<kind:string,start:bigint,end:bigint,score:double>>"
 
@@ -21,7 +23,7 @@ def scan_texts(documents: DataFrame, scan: Callable[[list[str]], list[list[tuple
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             found = scan([t or "" for t in batch["text"].to_pylist()])
             spans = pa.array([[dict(zip(("kind", "start", "end", "score"), s)) for s in own] for own in found], pa.list_(SPAN))
             yield pa.RecordBatch.from_arrays([batch["row"], spans], names=["row", "spans"])

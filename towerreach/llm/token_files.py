@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from towerreach.llm.tokens import Encoder, read_tokenizer, slices
+from towerreach.llm.tokens import Encoder, read_tokenizer
+from towerreach.llm.words import parts
 
 #: Selectors 1 to 14: how many ids of how many bits. 15 marks an escape.
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
@@ -103,7 +104,7 @@ def decode(words: bytes, offsets: np.ndarray, escapes: bytes, n_ids: int) -> np.
 def _write(tokenizer: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, row, part_no = Encoder(tokenizer, end_id), 0, TaskContext.get().partitionId()
-        for part in (p for batch in batches for p in slices(batch, "text", 2 << 20)):
+        for part in parts(batches, 2 << 20):
             ids, bounds = encoder.encode(part["text"])
             words, offsets, escapes = encode(ids)
             values = (part_no, row, part["doc_id"].to_pylist(), np.diff(bounds).tolist(), len(ids), words, offsets.tolist(), escapes)

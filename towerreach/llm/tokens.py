@@ -107,12 +107,3 @@ class Encoder:
         closing = np.searchsorted(starts, bounds[1:]) + np.arange(len(column))
         return ids, np.concatenate(([0], ends[closing]))
 
-
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 16 << 20):
-    """Parts of a batch with at most ``max_bytes`` of text, or one row."""
-    sizes = np.diff(text_bytes(batch[column])[1])
-    at = 0
-    while at < len(batch):
-        number = max(1, int(np.searchsorted(np.cumsum(sizes[at:]), max_bytes, "right")))
-        yield batch.slice(at, number)
-        at += number

@@ -6,6 +6,8 @@ at which each text starts. A null text is an empty text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -41,6 +43,16 @@ def text_bytes(column: pa.Array, table: bytes | None = None) -> tuple[np.ndarray
     return np.frombuffer(data, dtype=np.uint8), offsets - offsets[0]
 
 
+def parts(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts with at most ``max_bytes`` in ``text``, or one row, to bound what a task holds."""
+    for batch in batches:
+        ends, at = text_bytes(batch["text"])[1], 0
+        while at < len(batch):
+            stop = max(at + 1, int(np.searchsorted(ends, ends[at] + max_bytes, "right")) - 1)
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def word_starts(in_word: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where words start; ``in_word`` marks their bytes. No word spans two texts."""
     begins = in_word.copy()
