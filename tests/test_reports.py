@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,13 +15,13 @@ def test_merge_statistics_laws(spark, odd_dir):
     assert r.merged_rows == r.unchanged_rows + r.change_rows
 
 
-def test_key_mode_differences_balance(spark, odd_dir):
-    diff = reports.key_mode_differences(spark, odd_dir)
-    a = snapshots.merged_snapshot(spark, odd_dir, "md5").count()
-    b = snapshots.merged_snapshot(spark, odd_dir, "hash32").count()
-    md5_only = diff.where(F.col("side") == "md5_only").count()
-    hash_only = diff.where(F.col("side") == "hash32_only").count()
-    assert a - md5_only == b - hash_only
+def test_key_mode_differences_are_the_bag_difference(spark, odd_dir):
+    columns = ["radio", "lat", "lon", "range"]
+    rows = {k: Counter(map(tuple, snapshots.merged_snapshot(spark, odd_dir, k).select(columns).collect())) for k in ("md5", "hash32")}
+    want = Counter({("md5_only", *r): n for r, n in (rows["md5"] - rows["hash32"]).items()})
+    want += Counter({("hash32_only", *r): n for r, n in (rows["hash32"] - rows["md5"]).items()})
+    found = reports.key_mode_differences(spark, odd_dir).select("side", *columns).collect()
+    assert Counter(map(tuple, found)) == want
 
 
 def _narrow(v):
