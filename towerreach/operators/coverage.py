@@ -324,28 +324,35 @@ def lookups_per_day(probes: DataFrame) -> DataFrame:
 
 
 def coverage_changes(
-    positions: DataFrame, before: DataFrame, after: DataFrame, radius_m: float = EARTH_RADIUS_M
+    positions: DataFrame,
+    before: DataFrame,
+    removed: DataFrame,
+    added: DataFrame,
+    radius_m: float = EARTH_RADIUS_M,
 ) -> DataFrame:
-    """(probe_id, radio, before, after) where a position's count changed.
-
-    Work follows the size of the change, not of the snapshots:
-
-    1. The two snapshots are compared as bags of reachable (radio, lat, lon,
-       range) rows; each differing value gets a weight, its count after
-       minus its count before. Unchanged towers drop out here.
-    2. All positions are joined with the weighted differing towers; a
-       position and technology whose weights do not sum to zero changed.
-    3. Only those positions are joined with the whole ``before`` snapshot to
-       get their previous counts; ``after`` is previous plus the change.
+    """(probe_id, radio, before, after) where a merge changed a position's count.
+
+    ``removed`` and ``added`` are the rows that the merge takes out of the
+    snapshot ``before`` and puts in (``operators.merge.merge_difference``).
+    Work follows the size of the change, and distinct spots, not requests:
+
+    1. Each distinct reachable (radio, lat, lon, range) gets a weight, its
+       rows added minus its rows removed. Rows put back as they were drop out.
+    2. All spots are joined with the weighted towers; a spot and technology
+       whose weights do not sum to zero changed.
+    3. Only those spots are joined with the whole ``before`` snapshot to get
+       their previous counts; ``after`` is previous plus the change.
     """
     cols = ["radio", "lat", "lon", "range"]
-    tagged = reachable_towers(before).select(*cols, F.lit(-1).alias("_w")).unionByName(
-        reachable_towers(after).select(*cols, F.lit(1).alias("_w"))
+    tagged = reachable_towers(removed).select(*cols, F.lit(-1).alias("_w")).unionByName(
+        reachable_towers(added).select(*cols, F.lit(1).alias("_w"))
     )
     delta = tagged.groupBy(*cols).agg(F.sum("_w").alias("_w")).where(F.col("_w") != 0)
-    moved = coverage_pairs(positions, delta, radius_m, position_columns=("probe_id",), tower_columns=("radio", "_w"))
+    spots = positions.select("lat", "lon").distinct()
+    weighted = {"position_columns": (), "tower_columns": ("radio", "_w")}
     change = (
-        moved.groupBy("probe_id", "_plat", "_plon", "radio")
+        coverage_pairs(spots, delta, radius_m, **weighted)
+        .groupBy("_plat", "_plon", "radio")
         .agg(F.sum("_w").alias("_d"))
         .where((F.col("_d") != 0) & F.col("radio").isin(*TECHNOLOGIES))
     )
@@ -353,16 +360,15 @@ def coverage_changes(
     # the join with the differing towers is not run again.
     work_root(positions.sparkSession)
     change = change.checkpoint()
-    affected = change.select("probe_id", F.col("_plat").alias("lat"), F.col("_plon").alias("lon")).distinct()
+    affected = change.select(F.col("_plat").alias("lat"), F.col("_plon").alias("lon")).distinct()
     prior = (
-        coverage_pairs(
-            affected, weighted_towers(before), radius_m, position_columns=("probe_id",), tower_columns=("radio", "_w")
-        )
-        .groupBy("probe_id", "radio")
+        coverage_pairs(affected, weighted_towers(before), radius_m, **weighted)
+        .groupBy("_plat", "_plon", "radio")
         .agg(F.sum("_w").alias("_n"))
     )
-    out = change.join(prior, ["probe_id", "radio"], "left")
+    per_spot = change.join(prior, ["_plat", "_plon", "radio"], "left")
     was = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    out = positions.join(per_spot, (positions["lat"] == per_spot["_plat"]) & (positions["lon"] == per_spot["_plon"]))
     return out.select("probe_id", "radio", was.alias("before"), (was + F.col("_d")).cast("bigint").alias("after"))
 
 

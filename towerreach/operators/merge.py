@@ -53,6 +53,33 @@ def latest_changes(keyed: DataFrame) -> DataFrame:
     return snapshot_projection(latest_change_rows(keyed))
 
 
+def rows_of_towers(rows: DataFrame, towers: DataFrame) -> DataFrame:
+    """The rows whose ``identifier`` is one of those in ``towers``.
+
+    Made for few towers of many: before anything is shuffled, a bit for each
+    hash of a wanted identifier drops the other rows. There are 2**23 bits in
+    at most 2**17 words, however many towers there are, so the words always
+    fit every executor. A semi join then settles the rows that are left.
+    """
+    word = F.shiftright(F.pmod(F.xxhash64("identifier"), F.lit(1 << 23)), 6)
+    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(identifier), 64) as int))")
+    words = towers.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    likely = rows.join(F.broadcast(words), word == F.col("_word")).where(F.col("_bits").bitwiseAND(bit) != 0)
+    return likely.select(*rows.columns).join(towers.select("identifier"), "identifier", "left_semi").select(*rows.columns)
+
+
+def merge_difference(previous: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The snapshot rows that a merge takes out, and the rows that it puts in.
+
+    Everything else in the merged snapshot is as before, so that comparing a
+    snapshot with the merged one needs these rows only. For md5 keys, which
+    keep each tower within one technology.
+    """
+    keyed = keyed_changes(changes.where(F.col("radio").isin(*TECHNOLOGIES)))
+    touched = last_update_per_tower(keyed).where(F.col("last_updated").isNotNull())
+    return rows_of_towers(previous, touched), latest_changes(keyed)
+
+
 def unchanged_identifiers(previous: DataFrame, latest: DataFrame) -> DataFrame:
     """Distinct identifiers of ``previous`` that no surviving change touches."""
     return (

@@ -182,18 +182,28 @@ def bag_difference(left: DataFrame, right: DataFrame, cols, left_label: str, rig
     """Multiset difference both ways over ``cols`` (NULLs equal).
 
     One aggregate over the tagged union: the net multiplicity per value,
-    then each value repeated by its surplus on the side that has more.
+    then each value repeated by its surplus on the side that has more. A
+    surplus is written out in blocks, so that no array grows with it.
     """
+    block = 1 << 12
     tagged = left.select(*cols, F.lit(1).alias("_w")).unionByName(right.select(*cols, F.lit(-1).alias("_w")))
     net = tagged.groupBy(*cols).agg(F.sum("_w").alias("_n")).where(F.col("_n") != 0)
     side = F.when(F.col("_n") > 0, F.lit(left_label)).otherwise(F.lit(right_label))
-    rep = net.select(side.alias("side"), *cols, F.explode(F.sequence(F.lit(1), F.abs(F.col("_n")))).alias("_i"))
-    return rep.drop("_i")
+    # First one row for each block of the blocks, then for each block, then for each copy.
+    rep = net.select(side.alias("side"), *cols, F.abs("_n").alias("_left"))
+    for size in (block * block, block, 1):
+        starts = F.sequence(F.lit(0).cast("bigint"), F.col("_left") - 1, F.lit(size).cast("bigint"))
+        rep = rep.select("side", *cols, "_left", F.explode(starts).alias("_at"))
+        rep = rep.select("side", *cols, F.least(F.col("_left") - F.col("_at"), F.lit(size)).alias("_left"))
+    return rep.drop("_left")
 
 
 def snapshot_delta(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per identifier whose rows differ: status and row counts before/after.
 
+    ``before`` and ``after`` are two snapshots, or just the rows that a merge
+    takes out and puts in (``operators.merge.merge_difference``).
+
     Rows are first counted per distinct (identifier, radio, lat, lon, range)
     value with map-side partial aggregation, so a tower with many identical
     rows is collapsed before any shuffle; the per-identifier aggregate then
@@ -217,36 +227,32 @@ def snapshot_delta(before: DataFrame, after: DataFrame) -> DataFrame:
     return per_id.where(F.col("_diff") == 1).select("identifier", status.alias("status"), "rows_before", "rows_after")
 
 
-def merge_statistics(previous: DataFrame, latest_all: DataFrame, merged: DataFrame) -> DataFrame:
-    """One row of audit counts for a merge (see the merge laws in the docs).
+def merge_statistics(previous: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """One row of audit counts for a merge into the snapshot ``previous``.
 
-    ``latest_all`` is the surviving change rows of every radio.
+    ``removed`` and ``added`` are the rows that the merge takes out and puts
+    in (``operators.merge.merge_difference``); the other counts follow.
     """
-    x = latest_all.where(is_technology("radio"))
-    touched = latest_all.select("identifier").distinct().select("identifier", F.lit(1).alias("_t"))
-    p = previous.join(touched, "identifier", "left").agg(
-        F.count(F.lit(1)).alias("previous_rows"),
-        F.count(F.when(F.col("_t").isNull(), F.lit(1))).alias("unchanged_rows"),
-        F.count(F.when(F.col("_t").isNotNull(), F.lit(1))).alias("replaced_rows"),
-    )
-    prev_ids = previous.select("identifier").distinct()
-    xs = x.agg(F.count(F.lit(1)).alias("change_rows"))
-    new_ids = x.select("identifier").distinct().join(prev_ids, "identifier", "left_anti").agg(
-        F.count(F.lit(1)).alias("new_identifiers")
-    )
-    m = merged.agg(F.count(F.lit(1)).alias("merged_rows"))
-    # Four one-row aggregates side by side; each is a single row, so these
-    # joins on a constant never multiply rows.
-    k = F.lit(0)
-    out = (
-        p.withColumn("_k", k)
-        .join(xs.withColumn("_k", k), "_k")
-        .join(new_ids.withColumn("_k", k), "_k")
-        .join(m.withColumn("_k", k), "_k")
-    )
-    return out.select(
-        *[
-            F.col(c).cast("bigint")
-            for c in ["previous_rows", "unchanged_rows", "replaced_rows", "change_rows", "new_identifiers", "merged_rows"]
-        ]
+    per_tower = (
+        removed.select("identifier", F.lit(1).alias("_out"), F.lit(0).alias("_in"))
+        .unionByName(added.select("identifier", F.lit(0).alias("_out"), F.lit(1).alias("_in")))
+        .groupBy("identifier")
+        .agg(F.sum("_out").alias("replaced"), F.sum("_in").alias("change"))
+    )
+    new = F.when((F.col("replaced") == 0) & (F.col("change") > 0), 1).otherwise(0)
+    none = F.lit(0).cast("bigint")
+    parts = per_tower.select(none.alias("previous"), "replaced", "change", new.cast("bigint").alias("new")).unionByName(
+        previous.agg(F.count(F.lit(1)).alias("previous")).select(
+            "previous", none.alias("replaced"), none.alias("change"), none.alias("new")
+        )
+    )
+    totals = parts.agg(*[F.sum(c).alias(c) for c in parts.columns])
+    unchanged = F.col("previous") - F.col("replaced")
+    return totals.select(
+        F.col("previous").alias("previous_rows"),
+        unchanged.alias("unchanged_rows"),
+        F.col("replaced").alias("replaced_rows"),
+        F.col("change").alias("change_rows"),
+        F.col("new").alias("new_identifiers"),
+        (unchanged + F.col("change")).alias("merged_rows"),
     )

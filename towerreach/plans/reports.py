@@ -106,14 +106,13 @@ def new_towers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest_all = mg.latest_changes(_keyed_manifest_changes(spark, data_dir))
-    return rp.merge_statistics(
-        tables.initial_snapshot(spark, data_dir), latest_all, merged_snapshot(spark, data_dir)
-    )
+    previous = tables.initial_snapshot(spark, data_dir)
+    return rp.merge_statistics(previous, *mg.merge_difference(previous, tables.manifest_changes(spark, data_dir)))
 
 
 def snapshot_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.snapshot_delta(tables.initial_snapshot(spark, data_dir), merged_snapshot(spark, data_dir))
+    previous = tables.initial_snapshot(spark, data_dir)
+    return rp.snapshot_delta(*mg.merge_difference(previous, tables.manifest_changes(spark, data_dir)))
 
 
 def key_mode_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +132,8 @@ def key_mode_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_change_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """(probe_id, radio, before, after) where the merge changed the count."""
     pos = cov.valid_positions(tables.probes(spark, data_dir)).select("probe_id", "lat", "lon")
-    return cov.coverage_changes(pos, tables.initial_snapshot(spark, data_dir), merged_snapshot(spark, data_dir))
+    previous = tables.initial_snapshot(spark, data_dir)
+    return cov.coverage_changes(pos, previous, *mg.merge_difference(previous, tables.manifest_changes(spark, data_dir)))
 
 
 def lookup_position(
