@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from towerreach.plans import snapshots, tables
 from towerreach.sources import files
-from towerreach.sources.jdbc import postgres_partition_ddl, read_jdbc, union_view_ddl, write_jdbc
+from towerreach.sources.jdbc import partitioned_table_ddl, read_jdbc, union_view_ddl, write_jdbc
 from towerreach.sources.snapshot import read_technology, register_table, write_snapshot
 from towerreach.sources.towers_csv import read_manifest, read_towers
 
@@ -64,6 +64,7 @@ def test_jdbc_export_twice_keeps_one_copy(spark, sf001):
     for _ in range(2):
         write_jdbc(snap, url, "cell_towers", column_types=snapshots.LOCAL_JDBC_COLUMN_TYPES)
     back = read_jdbc(spark, url, "cell_towers")
+    assert back.rdd.getNumPartitions() == 5
     assert back.count() == snap.count()
     lte = read_jdbc(spark, url, "cell_towers_lte")
     assert lte.count() == snap.where(F.col("radio") == "LTE").count()
@@ -80,8 +81,14 @@ def test_union_view_ddl_text():
     assert ddl.count("UNION ALL") == 3
 
 
-def test_postgres_partition_ddl_text():
-    ddl = postgres_partition_ddl("cell_towers")
-    assert ddl.startswith("PARTITION BY LIST (radio);")
-    for t in ("gsm", "umts", "lte", "nr"):
-        assert f"CREATE TABLE cell_towers_{t} PARTITION OF cell_towers FOR VALUES IN ('{t.upper()}');" in ddl
+def test_partitioned_table_ddl_text(spark, sf001):
+    ddl = partitioned_table_ddl(tables.initial_snapshot(spark, sf001), "cell_towers")
+    assert ddl[:2] == [
+        "DROP TABLE IF EXISTS cell_towers",
+        'CREATE TABLE cell_towers ("identifier" TEXT, "radio" TEXT, "lat" DOUBLE PRECISION, "lon" DOUBLE PRECISION, '
+        '"range" INTEGER) PARTITION BY LIST (radio)',
+    ]
+    assert ddl[2:] == [
+        f"CREATE TABLE cell_towers_{t.lower()} PARTITION OF cell_towers FOR VALUES IN ('{t}')"
+        for t in ("GSM", "UMTS", "LTE", "NR")
+    ]
