@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from towerreach.functions.geo import haversine_m
 from towerreach.operators import coverage as cov
 from towerreach.schemas import EARTH_RADIUS_M, LEGACY_EARTH_RADIUS_M
+from towerreach.sources import files
+from towerreach.sources.snapshot import read_snapshot, write_snapshot
 
 SNAP = "identifier string, radio string, lat double, lon double, range int"
 POS = "probe_id bigint, lat double, lon double"
@@ -89,6 +91,21 @@ def test_grid_join_equals_brute_force(spark, probes, towers):
     assert got == sorted((r.probe_id, r.identifier) for r in brute.collect())
 
 
+def test_one_position_on_a_stored_snapshot(spark):
+    # Made-up towers: near and far, short and long reach, beyond the pole.
+    places = [(48.1, 9.1, 800), (48.4, 9.1, 40_000), (48.7, 9.1, 49_000), (51.0, 9.1, 400_000), (95.0, 0.0, 9_000), (None, 9.1, 5)]
+    towers = spark.createDataFrame([(f"t{i}", "LTE", *p) for i, p in enumerate(places)], SNAP)
+    path = files.fresh_dir(spark, "test-lookup")
+    write_snapshot(towers, path)
+    stored = read_snapshot(spark, path)
+    for lat, lon, count in [("48.1 ", "9.1", 3), ("95", "0", 1), ("-48.1", "9.1", 0)]:
+        row = cov.position_counts(stored, lat, lon).first()
+        assert tuple(row) == (float(lat), float(lon), 0, 0, count, 0)
+    assert cov.position_counts(stored, "x", "9.1").count() == 0
+    plan = cov.position_counts(stored, "48.1", "9.1")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan.split("PushedFilters")[0] and "GreaterThanOrEqual(lat," in plan and "LessThanOrEqual(lat," in plan
+
+
 def test_distance_is_symmetric(spark):
     df = spark.createDataFrame([(48.1, 9.2, -16.8, 179.9), (89.0, 0.0, -89.0, 180.0)], "a double, b double, c double, d double")
     r = df.select(haversine_m("a", "b", "c", "d").alias("x"), haversine_m("c", "d", "a", "b").alias("y")).collect()

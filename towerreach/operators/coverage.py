@@ -33,6 +33,7 @@ from towerreach.functions.geo import haversine_m, unit_vector
 from towerreach.functions.positions import parse_coordinate
 from towerreach.schemas import EARTH_RADIUS_M, TECHNOLOGIES
 from towerreach.sources.files import work_root
+from towerreach.sources.snapshot import NEAR_REACH_M
 
 # Finest and coarsest grid levels. Cells at MIN_LEVEL have an edge of 2^-14
 # of the Earth radius (about 390 m); a chord never exceeds 2, so level 2 holds
@@ -92,6 +93,34 @@ def towers_in_reach(snapshot: DataFrame, lat0: float, lon0: float, radius_m: flo
     return d.where(F.col("range") > F.col("distance_m"))
 
 
+def _may_reach(lat0, radius_m: float):
+    """False only for towers that are too far north or south to reach ``lat0``.
+
+    Made of comparisons of stored columns with constants, which the Parquet
+    scan checks against the statistics of its row groups.
+    """
+    band = F.lit(math.degrees(NEAR_REACH_M / radius_m) * (1 + 1e-9) + 1e-9)
+    near = F.col("lat").between(lat0 - band, lat0 + band)
+    # The distance is at least that along the meridian only between the poles.
+    beyond_pole = (F.col("lat") < -90) | (F.col("lat") > 90) | (F.abs(lat0) > 90)
+    return near | (F.col("range") > NEAR_REACH_M) | beyond_pole
+
+
+def position_counts(snapshot: DataFrame, lat_text: str, lon_text: str, radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+    """One row for a position given as text: lat, lon, gsm, umts, lte, nr.
+
+    No row if either text is not a valid coordinate. The texts are parsed by
+    the same expression as tables of lookups. On a stored snapshot, only the
+    row groups near the position and those of towers with a long reach are read.
+    """
+    lat, lon = parse_coordinate(F.lit(lat_text)), parse_coordinate(F.lit(lon_text))
+    near = snapshot.where(_may_reach(lat, radius_m))
+    reach = near.where(F.col("range") > haversine_m(lat, lon, "lat", "lon", radius_m))
+    counts = [F.count(F.when(F.col("radio") == t, F.lit(1))).cast("bigint").alias(t.lower()) for t in TECHNOLOGIES]
+    out = reach.agg(*counts).select(lat.alias("lat"), lon.alias("lon"), "*")
+    return out.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
 # --------------------------------------------------------------------------
 # Grid join
 

@@ -11,8 +11,7 @@ from towerreach.operators import reports as rp
 from towerreach.operators.changes import calendar_days, day_files, missing_days, pending_days
 from towerreach.operators.towers import tower_counts
 from towerreach.plans import tables
-from towerreach.plans.snapshots import merged_snapshot
-from towerreach.schemas import TECHNOLOGIES
+from towerreach.plans.snapshots import merged_snapshot, stored_merge
 
 
 def _keyed_diffs(spark, data_dir) -> DataFrame:
@@ -141,20 +140,10 @@ def lookup_position(
 ) -> DataFrame:
     """Counts per technology in reach of one position given as text.
 
-    The texts are parsed by the same expression as the lookup table; as
-    literals they fold to constants, and an invalid text filters the single
-    result row away.
+    The merged snapshot is stored first; the lookup then reads the part of it
+    around the position.
     """
-    from towerreach.functions.geo import haversine_m
-    from towerreach.functions.positions import parse_coordinate
-
-    lat = parse_coordinate(F.lit(lat_text))
-    lon = parse_coordinate(F.lit(lon_text))
-    snap = merged_snapshot(spark, data_dir)
-    reach = snap.where(F.col("range") > haversine_m(lat, lon, "lat", "lon"))
-    counts = [F.count(F.when(F.col("radio") == t, F.lit(1))).cast("bigint").alias(t.lower()) for t in TECHNOLOGIES]
-    out = reach.agg(*counts).select(lat.alias("lat"), lon.alias("lon"), "*")
-    return out.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return cov.position_counts(stored_merge(spark, data_dir), lat_text, lon_text)
 
 
 # Reference SQL (DuckDB) for the reports.

@@ -227,16 +227,21 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date = dt.dat
     return store.read(res.path).withColumn("as_of", F.lit(res.as_of))
 
 
-def refresh_then_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the pending files, writes the snapshot, then answers all lookups."""
-    from towerreach.plans.coverage import _summary
-
+def stored_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest's days merged into the initial snapshot, written and read back."""
     store = SnapshotStore(spark, files.fresh_dir(spark, "snapshots"))
     days = tables.manifest(spark, data_dir)
     as_of = days.agg(F.max("date")).first()[0]
     previous = tables.initial_snapshot(spark, data_dir)
     res = jobs.merge(store, previous, tables.diffs(spark, data_dir), days, as_of, table=None)
-    return _summary(spark, data_dir, snapshot=store.read(res.path))
+    return store.read(res.path)
+
+
+def refresh_then_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the pending files, writes the snapshot, then answers all lookups."""
+    from towerreach.plans.coverage import _summary
+
+    return _summary(spark, data_dir, snapshot=stored_merge(spark, data_dir))
 
 
 # Reference SQL (DuckDB) for the snapshot and merge queries.

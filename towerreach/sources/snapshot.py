@@ -24,6 +24,10 @@ from towerreach.sources import files
 
 TABLE_NAME = "cell_towers"
 
+# Towers that reach further than this many metres are stored apart from the
+# rest, which a lookup of one position can then narrow down by latitude.
+NEAR_REACH_M = 50_000
+
 
 def read_snapshot(spark: SparkSession, path: str, key_mode: str = "md5") -> DataFrame:
     """A snapshot folder with the schema given (radio from the folder names)."""
@@ -41,13 +45,15 @@ def write_snapshot(snapshot: DataFrame, path: str, table: str | None = None) ->
     Rows are clustered by radio with a ``rebalance`` hint: adaptive execution
     splits the large technologies into advisory-sized tasks and merges the
     small ones, so each task writes few, evenly sized files. The row count is
-    observed during the write instead of by a second pass. ``path`` must not
-    exist yet. With ``table``, a catalog table is registered over the folder.
+    observed during the write instead of by a second pass. Within a file, rows
+    are sorted by latitude, towers with a long reach last, so that a lookup of
+    one position reads few row groups. ``path`` must not exist yet. With ``table``, a catalog table is registered over the folder.
     """
     spark = snapshot.sparkSession
     obs = Observation("snapshot_rows")
     counted = snapshot.select(*SNAPSHOT_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
-    counted.hint("rebalance", "radio").write.mode("errorifexists").partitionBy("radio").parquet(path)
+    placed = counted.hint("rebalance", "radio").sortWithinPartitions("radio", F.col("range") > NEAR_REACH_M, "lat")
+    placed.write.mode("errorifexists").partitionBy("radio").parquet(path)
     rows = int(obs.get["rows"])
     if table:
         register_table(spark, table, path)
