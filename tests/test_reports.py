@@ -5,6 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.murmur3 import spark_hash
+from towerreach.operators.membership import maybe_among
+from towerreach.operators.merge import rows_of_towers
+from towerreach.operators.reports import bag_difference
 from towerreach.plans import reports, snapshots, tables
 from towerreach.schemas import KEY_FIELDS
 
@@ -122,3 +125,19 @@ def test_legacy_key_load_and_merge_brute_force(spark, data_root, folder):
     want = sorted(_brute_hash32_merge(export_rows, diff_rows), key=str)
     got = sorted(map(tuple, snapshots.merge_diffs_compat(spark, data_dir).collect()), key=str)
     assert got == want
+
+
+def test_merge_difference_leaves_other_rows_unshuffled(spark):
+    # Made-up towers, one in a hundred of them wanted.
+    rows = spark.range(20000).select(F.col("id").cast("string").alias("identifier"), "id")
+    wanted = rows.where("id % 100 = 0")
+    assert maybe_among(rows, wanted, "identifier").count() < 300
+    assert {r.id for r in rows_of_towers(rows, wanted).collect()} == set(range(0, 20000, 100))
+    assert rows_of_towers(rows, wanted.limit(0)).count() == 0
+
+
+def test_bag_difference_writes_out_a_large_surplus(spark):
+    many = spark.range(10001).select(F.lit("x").alias("v"))
+    one = spark.createDataFrame([("x",), ("y",)], "v string")
+    got = bag_difference(many, one, ["v"], "left", "right").groupBy("side", "v").count().collect()
+    assert {tuple(r) for r in got} == {("left", "x", 10000), ("right", "y", 1)}

@@ -17,6 +17,7 @@ those joins are split by adaptive execution's skew-join handling.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerreach.operators.membership import maybe_among
 from towerreach.operators.towers import snapshot_projection, with_identifier
 from towerreach.schemas import TECHNOLOGIES
 
@@ -56,16 +57,10 @@ def latest_changes(keyed: DataFrame) -> DataFrame:
 def rows_of_towers(rows: DataFrame, towers: DataFrame) -> DataFrame:
     """The rows whose ``identifier`` is one of those in ``towers``.
 
-    Made for few towers of many: before anything is shuffled, a bit for each
-    hash of a wanted identifier drops the other rows. There are 2**23 bits in
-    at most 2**17 words, however many towers there are, so the words always
-    fit every executor. A semi join then settles the rows that are left.
+    Made for few towers of many: other rows are dropped before the shuffle.
     """
-    word = F.shiftright(F.pmod(F.xxhash64("identifier"), F.lit(1 << 23)), 6)
-    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(identifier), 64) as int))")
-    words = towers.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
-    likely = rows.join(F.broadcast(words), word == F.col("_word")).where(F.col("_bits").bitwiseAND(bit) != 0)
-    return likely.select(*rows.columns).join(towers.select("identifier"), "identifier", "left_semi").select(*rows.columns)
+    likely = maybe_among(rows, towers, "identifier")
+    return likely.join(towers.select("identifier"), "identifier", "left_semi").select(*rows.columns)
 
 
 def merge_difference(previous: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
