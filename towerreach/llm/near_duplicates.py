@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerreach.llm.words import NOT_BLANK, hash_words, mix, parts, windows
+from towerreach.operators.membership import maybe_among
 from towerreach.sources.files import fresh_dir
 
 _PART = 1 << 15
@@ -98,20 +99,6 @@ def _stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _maybe_in(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Texts whose ``doc_id`` may be in ``wanted``: all that are, and few others.
-
-    A bit for each hash of a wanted identifier tells, before texts are
-    shuffled, which ones are needed. There are 2**23 bits in at most 2**17
-    words, whatever the number of documents, so every executor gets them.
-    """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 23))
-    words = wanted.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))").alias("bit"))
-    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    found = texts.join(F.broadcast(words), F.shiftright(bit, 6) == F.col("word"))
-    return found.where("shiftright(bits, cast(pmod(xxhash64(doc_id), 64) as int)) & 1 = 1").select("doc_id", "text")
-
-
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (a, b) reaches: ``node``, ``smallest``.
 
@@ -177,7 +164,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     pairs = _stored(pairs.groupBy("a", "b").agg(F.max("hub_score").alias("hub_score")), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _maybe_in(texts, wanted).mapInArrow(_shingles(shingle), "doc_id bigint, shingles array<bigint>")
+    sets = maybe_among(texts, wanted, "doc_id").mapInArrow(_shingles(shingle), "doc_id bigint, shingles array<bigint>")
     sets = _stored(sets.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sets")
     central = pairs.groupBy("a").agg(F.max(F.struct("hub_score", "b")).alias("top")).select("a", F.col("top.b").alias("b"))
     links = _stored(_confirmed(central, sets, percent), "links")
