@@ -13,7 +13,9 @@ Documents with equal sets count as one class. In each bucket of a table, the
 class that shares most half keys with others is the hub, and every other class
 of the bucket is compared with it. A bucket of n classes thus gives n - 1
 pairs at most, whatever its size. First each class meets its most central hub;
-the other hubs are tried only where that left classes of a bucket apart.
+the other hubs are tried only where that left classes of a bucket apart. Where
+a bucket is still in several groups, a member of its smallest group, which may
+be similar to others far from the hub, is compared with all the others.
 """
 
 from __future__ import annotations
@@ -128,6 +130,28 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
 
 
+def _apart(pairs: DataFrame, reached: DataFrame) -> DataFrame:
+    """The pairs (a, b) that links do not connect so far."""
+    for c in ("a", "b"):
+        pairs = pairs.join(reached.select(F.col("node").alias(c), F.col("smallest").alias(f"of_{c}")), c, "left")
+    return pairs.where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
+
+
+def _strays(tables: DataFrame, reached: DataFrame) -> DataFrame:
+    """Pairs of a member of each bucket's smallest group and the bucket's members in other groups.
+
+    Buckets choose among the members of small groups by hash, so that buckets
+    with the same members try different ones.
+    """
+    group = F.coalesce("smallest", "doc_id").alias("group")
+    members = tables.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "table", group)
+    one = F.min(F.struct(F.xxhash64("doc_id", "table").alias("order"), "doc_id")).alias("one")
+    groups = members.groupBy("table", "group").agg(F.count("*").alias("n"), one)
+    smallest = groups.groupBy("table").agg(F.count("*").alias("groups"), F.min(F.struct("n", "one", "group")).alias("stray")).where("groups > 1")
+    met = members.join(smallest.select("table", "stray"), "table").where(F.col("group") != F.col("stray.group"))
+    return met.select(F.greatest("doc_id", "stray.one.doc_id").alias("a"), F.least("doc_id", "stray.one.doc_id").alias("b")).distinct()
+
+
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80, groups: int = 12, rows: int = 4) -> DataFrame:
     """The group of near duplicates that each document (``doc_id``, ``text``) is in.
 
@@ -168,11 +192,10 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     sets = _stored(sets.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sets")
     central = pairs.groupBy("a").agg(F.max(F.struct("hub_score", "b")).alias("top")).select("a", F.col("top.b").alias("b"))
     links = _stored(_confirmed(central, sets, percent), "links")
-    reached = smallest_reachable(links)
-    ends = [reached.select(F.col("node").alias(c), F.col("smallest").alias(f"of_{c}")) for c in ("a", "b")]
-    apart = pairs.select("a", "b").join(ends[0], "a", "left").join(ends[1], "b", "left")
-    apart = apart.where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b").join(central, ["a", "b"], "left_anti")
-    reached = smallest_reachable(links.unionByName(_confirmed(apart, sets, percent)))
+    apart = _apart(pairs.select("a", "b"), smallest_reachable(links)).join(central, ["a", "b"], "left_anti")
+    links = _stored(links.unionByName(_confirmed(apart, sets, percent)), "links")
+    strays = _strays(tables.select("doc_id", "table"), smallest_reachable(links))
+    reached = smallest_reachable(links.unionByName(_confirmed(strays, sets, percent)))
 
     classes = classes.join(reached, F.col("first") == F.col("node"), "left").select(*same_set, F.coalesce("smallest", "first").alias("component"))
     found = signed.drop("half_keys").join(classes, same_set, "left")
