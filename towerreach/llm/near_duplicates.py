@@ -194,8 +194,8 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     links = _stored(_confirmed(central, sets, percent), "links")
     apart = _apart(pairs.select("a", "b"), smallest_reachable(links)).join(central, ["a", "b"], "left_anti")
     links = _stored(links.unionByName(_confirmed(apart, sets, percent)), "links")
-    strays = _strays(tables.select("doc_id", "table"), smallest_reachable(links))
-    reached = smallest_reachable(links.unionByName(_confirmed(strays, sets, percent)))
+    strays = _stored(_strays(tables.select("doc_id", "table"), smallest_reachable(links)), "strays")
+    reached = smallest_reachable(_stored(links.unionByName(_confirmed(strays, sets, percent)), "links"))
 
     classes = classes.join(reached, F.col("first") == F.col("node"), "left").select(*same_set, F.coalesce("smallest", "first").alias("component"))
     found = signed.drop("half_keys").join(classes, same_set, "left")
