@@ -31,6 +31,14 @@ class Rule(NamedTuple):
     """The fewest characters of the last group, or of the match if there is none."""
 
 
+#: From the first line of a private key to its last line, whatever quotes or line breaks are in between. If
+#: the last line is missing: the header fields and base64 that follow, of which only the last line may be short.
+_PRIVATE_KEY = (
+    r"-----BEGIN\x20[A-Z\x20]{0,20}PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+    r"(?:(?:(?!-----)[\s\S])*+-----END\x20[A-Z\x20]{0,20}PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+    r"|(?:(?:\s|\\[nr])*[A-Z][A-Za-z-]+:\x20[^\n\\]*)*(?:[^A-Za-z0-9+/=]{0,40}[A-Za-z0-9+/=]{20,})+(?:[^A-Za-z0-9+/=]{0,40}[A-Za-z0-9+/=]+(?=[\"'\\]|[,;\x20\t\r]*(?:\n|\Z)))?)?"
+)
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
@@ -39,7 +47,7 @@ RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}", 15),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}", 39),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 30),
-    Rule("private_key", r"-----BEGIN\x20[A-Z\x20]{0,20}PRIVATE\x20KEY-----", 27),
+    Rule("private_key", _PRIVATE_KEY, 27),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
