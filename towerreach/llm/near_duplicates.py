@@ -13,9 +13,12 @@ Documents with equal sets count as one class. In each bucket of a table, the
 class that shares most half keys with others is the hub, and every other class
 of the bucket is compared with it. A bucket of n classes thus gives n - 1
 pairs at most, whatever its size. First each class meets its most central hub;
-the other hubs are tried only where that left classes of a bucket apart. Where
-a bucket is still in several groups, a member of its smallest group, which may
-be similar to others far from the hub, is compared with all the others.
+the other hubs are tried only where that left classes of a bucket apart.
+
+Members of buckets that are still in several groups may be similar to each
+other and not to the hub. An exact join finds all such pairs: with shingles in
+one order for all sets, rare ones first, two similar sets must share one so
+early in both that enough can follow. Only pairs from different groups count.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ from towerreach.operators.membership import maybe_among
 from towerreach.sources.files import fresh_dir
 
 _PART = 1 << 15
+#: Sets with one shingle that a task compares with others; more are dealt over several tasks.
+_SALTED = 1000
 
 
 def _sets(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,19 +142,51 @@ def _apart(pairs: DataFrame, reached: DataFrame) -> DataFrame:
     return pairs.where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
 
 
-def _strays(tables: DataFrame, reached: DataFrame) -> DataFrame:
-    """Pairs of a member of each bucket's smallest group and the bucket's members in other groups.
+def _contested(tables: DataFrame, reached: DataFrame) -> DataFrame:
+    """The members, with their group, of buckets that are in several groups."""
+    members = tables.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "table", F.coalesce("smallest", "doc_id").alias("group"))
+    split = members.groupBy("table").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return members.join(split, "table", "left_semi").select("doc_id", "group").distinct()
+
 
-    Buckets choose among the members of small groups by hash, so that buckets
-    with the same members try different ones.
+def _early_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set (``doc_id``, ``group``, ``shingles``) that a similar set may share first.
+
+    ``left`` is the number of the set's shingles from this one on, in the order
+    of all sets. A set of equal or greater size that is similar shares one with
+    ``leading``.
+    """
+    each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    # Shingles of one set only come first; they count, but need no rows.
+    own = each.join(shared, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+    own = own.join(sets.select("doc_id", "group", F.size("shingles").alias("size")), "doc_id")
+    # A similar set has at least percent % of the size in common with this one.
+    last = F.greatest(F.lit(0), F.size("ordered") - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
+    own = own.select("doc_id", "group", "size", F.size("ordered").alias("n_shared"), F.posexplode(F.slice("ordered", F.lit(1), last)).alias("place", "x"))
+    left = F.col("n_shared") - F.col("place")
+    return own.select("doc_id", "group", "size", "x.shingle", left.alias("left"), ((100 + percent) * left >= 2 * percent * F.col("size")).alias("leading"))
+
+
+def _similar_apart(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets (``doc_id``, ``group``, ``shingles``) from different groups that may be similar enough.
+
+    Of the sets with a shingle, those in its most frequent group meet only the
+    others, so that a large group costs no pairs of its own. Frequent shingles
+    are salted: one side is dealt over tasks, the other is copied to them.
     """
-    group = F.coalesce("smallest", "doc_id").alias("group")
-    members = tables.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "table", group)
-    one = F.min(F.struct(F.xxhash64("doc_id", "table").alias("order"), "doc_id")).alias("one")
-    groups = members.groupBy("table", "group").agg(F.count("*").alias("n"), one)
-    smallest = groups.groupBy("table").agg(F.count("*").alias("groups"), F.min(F.struct("n", "one", "group")).alias("stray")).where("groups > 1")
-    met = members.join(smallest.select("table", "stray"), "table").where(F.col("group") != F.col("stray.group"))
-    return met.select(F.greatest("doc_id", "stray.one.doc_id").alias("a"), F.least("doc_id", "stray.one.doc_id").alias("b")).distinct()
+    early = _stored(_early_shingles(sets, percent), "early")
+    in_group = early.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.count_if("leading").alias("n_leading"))
+    hot = in_group.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("most"), F.sum("n").alias("n"), F.sum("n_leading").alias("n_leading"), F.count("*").alias("groups"))
+    hot = hot.where("groups > 1 and n_leading > 0").select("shingle", F.col("most.group").alias("main"), F.ceil(F.col("n") / _SALTED).cast("int").alias("salts"))
+    rows = early.join(hot, "shingle").withColumn("in_main", F.col("group") == F.col("main"))
+    one = rows.where("leading").select("shingle", F.col("in_main").alias("side"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "group", "size", "left")))
+    sides = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    other = rows.select("shingle", F.explode(sides).alias("side"), F.pmod(F.xxhash64("doc_id"), "salts").cast("int").alias("salt"), *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "group", "size", "left")))
+    similar = F.expr(f"group_a != group_b and size_a <= size_b and {100 + percent} * least(left_a, left_b) >= {percent} * (size_a + size_b)")
+    keys = ["shingle", "side", "salt"]
+    met = one.alias("one").join(other.alias("other"), [F.col(f"one.{k}") == F.col(f"other.{k}") for k in keys] + [similar])
+    return met.select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80, groups: int = 12, rows: int = 4) -> DataFrame:
@@ -194,8 +231,9 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     links = _stored(_confirmed(central, sets, percent), "links")
     apart = _apart(pairs.select("a", "b"), smallest_reachable(links)).join(central, ["a", "b"], "left_anti")
     links = _stored(links.unionByName(_confirmed(apart, sets, percent)), "links")
-    strays = _stored(_strays(tables.select("doc_id", "table"), smallest_reachable(links)), "strays")
-    reached = smallest_reachable(_stored(links.unionByName(_confirmed(strays, sets, percent)), "links"))
+    contested = _contested(tables.select("doc_id", "table"), smallest_reachable(links))
+    rest = _stored(_similar_apart(sets.join(contested, "doc_id"), percent), "rest")
+    reached = smallest_reachable(_stored(links.unionByName(_confirmed(rest, sets, percent)), "links"))
 
     classes = classes.join(reached, F.col("first") == F.col("node"), "left").select(*same_set, F.coalesce("smallest", "first").alias("component"))
     found = signed.drop("half_keys").join(classes, same_set, "left")
