@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Known sentences, normalised: lower case, only letters, digits and dots inside numbers.
+#: Colons and semicolons end a sentence too, so that some notices are several.
 SENTENCES = {
     "licensed under the apache license version 2.0": "Apache2",
     "licensed under the apache license version 2.0 the license": "Apache2",
@@ -29,10 +30,30 @@ SENTENCES = {
     "this work is licensed under the gnu general public license version 2": "GPL2",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "GPL3Later",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "GPL2Later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "GPL3Later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "GPL2Later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "GPLTerms",
+    "either version 3 of the license or at your option any later version": "AnyLater3",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 3": "GPL3",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 3 of the license": "GPL3",
+    "you can redistribute it and or modify it under the terms of the gnu general public license version 3 as published by the free software foundation": "GPL3",
+    "version 3 of the license": "Version3",
+    "version 3": "Version3",
+    "either version 2 of the license or at your option any later version": "AnyLater2",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 2": "GPL2",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 2 of the license": "GPL2",
+    "you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation": "GPL2",
+    "version 2 of the license": "Version2",
+    "version 2": "Version2",
     "licensed under cc by 4.0": "CCBY4",
     "licensed under cc by sa 4.0": "CCBYSA4",
     "licensed under cc by nc 4.0": "CCBYNC4",
     "this work is licensed under a creative commons attribution 4.0 international license": "CCBY4",
+    "this work is licensed under the creative commons attribution 4.0 international license": "CCBY4",
+    "this work is licensed under a creative commons attribution sharealike 4.0 international license": "CCBYSA4",
+    "this work is licensed under the creative commons attribution sharealike 4.0 international license": "CCBYSA4",
+    "this work is licensed under a creative commons attribution noncommercial 4.0 international license": "CCBYNC4",
+    "this work is licensed under the creative commons attribution noncommercial 4.0 international license": "CCBYNC4",
     "all rights reserved": "AllRights",
 }
 
@@ -46,6 +67,10 @@ RULES = (
     ("Apache-2.0", ("Apache2",), True),
     ("GPL-3.0-or-later", ("GPL3Later",), False),
     ("GPL-2.0-or-later", ("GPL2Later",), False),
+    ("GPL-3.0-or-later", ("GPLTerms", "AnyLater3"), False),
+    ("GPL-2.0-or-later", ("GPLTerms", "AnyLater2"), False),
+    ("GPL-3.0-only", ("GPLTerms", "Version3"), False),
+    ("GPL-2.0-only", ("GPLTerms", "Version2"), False),
     ("GPL-3.0-only", ("GPL3",), False),
     ("GPL-2.0-only", ("GPL2",), False),
     ("CC-BY-4.0", ("CCBY4",), True),
@@ -55,7 +80,7 @@ RULES = (
 )
 
 #: Every known sentence has one of these; texts without them are not split.
-HINTS = ("licen", "permi", "warrant", "redistribut", "reserved")
+HINTS = ("licen", "permi", "warrant", "redistribut", "reserved", "version 2", "version 3")
 
 
 def normalised(sentence: Column) -> Column:
