@@ -18,9 +18,14 @@ from towerreach.llm.spans import scan_texts
 
 #: Lengths of IBANs by country.
 IBAN_LENGTHS = {
-    "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18, "FR": 27,
-    "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IT": 27, "LT": 20, "LU": 20, "LV": 21, "MT": 31, "NL": 18, "NO": 15,
-    "PL": 28, "PT": 25, "RO": 24, "SE": 24, "SI": 19, "SK": 24, "TR": 26,
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29, "BY": 28,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18,
+    "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HN": 28, "HR": 21, "HU": 28,
+    "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20,
+    "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28,
+    "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24,
+    "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26,
+    "UA": 29, "VA": 22, "VG": 24, "XK": 20, "YE": 30,
 }
 
 
@@ -49,10 +54,16 @@ def _address(text: str) -> bool:
     return len(parts) == 4 and all(len(p) < 4 and int(p) <= 255 for p in parts)
 
 
+def _iban_pattern() -> str:
+    """A group with a country's code and exactly its number of characters, tried at every place."""
+    countries = "|".join(rf"{code}[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for code, length in IBAN_LENGTHS.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({countries})(?![A-Za-z0-9]))"
+
+
 class Rule(NamedTuple):
     kind: str
     pattern: re.Pattern
-    """Proposes spans."""
+    """Proposes spans: its last group, or the match if there is none."""
     valid: Callable[[str], bool]
     needs: str
     """A pattern matches only in texts that have one of these characters."""
@@ -67,7 +78,7 @@ RULES = (
     Rule("ip", re.compile(r"[0-9]++(?:\.[0-9]+\.[0-9]+\.[0-9]+)?"), _address, "."),
     Rule("card", re.compile(r"[0-9](?:[\x20-]?[0-9])+"), _card, ""),
     Rule("phone", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda t: 10 <= len(_digits(t)) <= 15, "+"),
-    Rule("iban", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,27}(?![A-Za-z0-9])"), lambda t: iban(t.replace(" ", "")), ""),
+    Rule("iban", re.compile(_iban_pattern()), lambda t: iban(t.replace(" ", "")), ""),
     Rule("local_phone", re.compile(r"(?<![0-9+()-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])"), lambda t: True, "", 0.4, re.compile(r"\b(phone|telephone|tel|call|mobile|fax|telefon|téléphone|teléfono)\b", re.I)),
     Rule("national_id", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), lambda t: t[:3] not in ("000", "666") and t[0] != "9" and t[4:6] != "00" and t[7:] != "0000", "", 0.4, re.compile(r"\b(ssn|social security|national id)\b", re.I)),
 )
@@ -88,9 +99,9 @@ def find_personal_data(text: str, threshold: float = 0.5, reach: int = 40, bonus
             continue
         base = rule.kind in BASE_KINDS
         for match in rule.pattern.finditer(text):
-            if not rule.valid(match[0]):
+            if not rule.valid(match[rule.pattern.groups]):
                 continue
-            start, end = match.span()
+            start, end = match.span(rule.pattern.groups)
             score = rule.score
             if rule.context and rule.context.search(text, max(0, start - reach), end + reach):
                 score += bonus
