@@ -2,8 +2,9 @@
 
 Lines are normalised (trimmed, lower-cased, digits as 0) and hashed. A line
 that more than ``max_documents`` different texts of one host contain is removed
-from all of them but its first document. A document is rejected if a rule on
-its own words fails, or if too little is left of it.
+from all of them but the first document whose own words pass the rules. A
+document is rejected if a rule on its own words fails, or if too little is left
+of it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerreach.llm.words import NOT_BLANK, hash_pieces, parts, text_bytes, windows, word_starts
+from towerreach.sources.files import fresh_dir
 
 _SYMBOLS = np.array([chr(b) in "#*$%&|<>" for b in range(256)])
 _BLANKS = b" \t\n\x0b\x0c\r"
@@ -71,6 +73,12 @@ def _text_hash() -> Column:
     return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def _stored(frame: DataFrame, label: str) -> DataFrame:
+    path = fresh_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def judge(documents: DataFrame, max_documents: int = 100, min_words: int = 50, max_repeated: int = 50, min_left: int = 30) -> DataFrame:
     """The statistics and the verdict of each document (``doc_id``, ``text``, ``source``).
 
@@ -87,21 +95,24 @@ def judge(documents: DataFrame, max_documents: int = 100, min_words: int = 50, m
     fails; a null ``source`` is a host of its own.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"), _text_hash().alias("text_hash"))
-    measured = texts.select("doc_id", "text_hash", "text").mapInArrow(_measure, _STATISTICS)
+    measured = _stored(texts.select("doc_id", "text_hash", "text").mapInArrow(_measure, _STATISTICS), "statistics")
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
 
     of_line = F.transform(_lines(F.col("text")), lambda x: F.struct(_line_hash(x).alias("line"), F.length(F.translate(x, _BLANKS.decode(), "")).alias("chars")))
     lines = texts.select("doc_id", "source", "text_hash", F.posexplode(of_line).alias("place", "x")).where("x.chars > 0").select("doc_id", "source", "text_hash", "place", "x.*")
-    in_text = lines.groupBy("source", "line", "text_hash").agg(F.min("doc_id").alias("first"))
-    common = in_text.groupBy("source", "line").agg(F.count("*").alias("n"), F.min("first").alias("first")).where(F.col("n") > max_documents)
-    common = common.select(F.col("source").alias("host"), F.col("line").alias("common"), "first")
-    removed = lines.join(common, F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common")) & ~F.col("doc_id").eqNullSafe(F.col("first")))
+    common = lines.groupBy("source", "line", "text_hash").agg(F.lit(1).alias("one")).groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
+    common = common.select(F.col("source").alias("host"), F.col("line").alias("common"))
+    of_host = F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common"))
+    shared = _stored(lines.join(common, of_host, "left_semi"), "common-lines")
+    passing = shared.join(measured.where(failed).select("text_hash").distinct(), "text_hash", "left_anti")
+    first = passing.groupBy(F.col("source").alias("host"), F.col("line").alias("common")).agg(F.min("doc_id").alias("first"))
+    removed = shared.join(first, of_host, "left").where(~F.col("doc_id").eqNullSafe(F.col("first")))
     # Rows that repeat a document have the same lines at the same places.
     removed = removed.groupBy("doc_id", "text_hash", "place").agg(F.min("line").alias("line"), F.max("chars").alias("chars"))
     removed = removed.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("common_lines"), F.sum("chars").alias("n_removed"))
     removed = removed.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "common_lines", "n_removed")
 
     judged = measured.join(removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     left = F.col("word_chars") - F.coalesce("n_removed", F.lit(0))
     judged = judged.withColumns({"base_failed": failed, "chars_left": left, "common_lines": F.coalesce("common_lines", F.array().cast("array<bigint>"))})
     return judged.withColumn("kept", ~failed & (100 * F.col("chars_left") >= min_left * F.col("word_chars"))).drop("id", "hash", "n_removed")
