@@ -1,4 +1,4 @@
-"""The operators applied to the tables of a data folder: ``documents``, ``benchmark`` and ``pages``.
+"""The operators applied to the tables of a data folder.
 
 Each function takes the session and the folder and returns one row for each
 row of its table, or for each piece of it.
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerreach.llm.decontamination import benchmark_overlap
+from towerreach.llm.dense_packing import pack_densely
+from towerreach.llm.filter_audit import audit_filters
 from towerreach.llm.licences import find_licences
 from towerreach.llm.near_duplicates import near_duplicate_groups
 from towerreach.llm.packing import pack_documents
@@ -21,6 +23,7 @@ from towerreach.llm.secrets import scan_secrets
 from towerreach.llm.spans import span_summary
 from towerreach.llm.token_files import read_token_files, write_token_files
 from towerreach.llm.url_filter import judge_urls
+from towerreach.llm.vector_codes import compress_vectors
 from towerreach.sources.files import fresh_dir
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
@@ -70,9 +73,24 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token ids, written to compressed files and read back."""
     path = fresh_dir(spark, "tokens")
     write_token_files(_table(spark, data_dir, "documents"), path)
-    return read_token_files(spark, path).drop("tokens")
+    return read_token_files(spark, path, with_tokens=False)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     return span_summary(scan_secrets(_table(spark, data_dir, "documents"), keep=["doc_id"]), SECRET_KINDS)
+
+
+def densely_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in as few sequences of 2,048 tokens as possible."""
+    return pack_densely(_table(spark, data_dir, "documents"), with_tokens=False)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings as codes of 16 bytes, with the error that this makes."""
+    return compress_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, in each of their orders."""
+    return audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
