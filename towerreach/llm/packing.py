@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerreach.llm.tokens import Encoder, read_tokenizer
+from towerreach.llm.tokens import read_tokenizer, shared_encoder
 from towerreach.llm.words import parts
 from towerreach.sources.files import fresh_dir
 
@@ -127,7 +127,7 @@ class _Packer:
 
 def _pack(tokenizer: str, end_id: int, size: int, windows: int, max_padding: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer, end_id)
+        encoder = shared_encoder(tokenizer, end_id)
         packer = _Packer(size, windows, max_padding, TaskContext.get().partitionId() << 36)
         for part in parts(batches, 2 << 20):
             ids, bounds = encoder.encode(part["text"])

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from towerreach.llm.tokens import Encoder, read_tokenizer
+from towerreach.llm.tokens import read_tokenizer, shared_encoder
 from towerreach.llm.words import parts
 
 #: Selectors 1 to 14: how many ids of how many bits. 15 marks an escape.
@@ -31,7 +31,7 @@ _ESCAPE = 15
 _COUNTS = np.array([0, *(n for n, _ in LAYOUTS), 1])
 BLOCK = 256
 
-_ROW = "part bigint, row bigint, doc_ids array<bigint>, counts array<bigint>, n_ids bigint, words binary, offsets array<int>, escapes binary"
+_ROW = "part bigint, first bigint, doc_ids array<bigint>, counts array<bigint>, n_ids bigint, words binary, offsets array<int>, escapes binary"
 
 
 def encode(ids: np.ndarray) -> tuple[bytes, np.ndarray, bytes]:
@@ -103,14 +103,14 @@ def decode(words: bytes, offsets: np.ndarray, escapes: bytes, n_ids: int) -> np.
 
 def _write(tokenizer: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, row, part_no = Encoder(tokenizer, end_id), 0, TaskContext.get().partitionId()
+        encoder, first, part_no = shared_encoder(tokenizer, end_id), 0, TaskContext.get().partitionId()
         for part in parts(batches, 2 << 20):
             ids, bounds = encoder.encode(part["text"])
             words, offsets, escapes = encode(ids)
-            values = (part_no, row, part["doc_id"].to_pylist(), np.diff(bounds).tolist(), len(ids), words, offsets.tolist(), escapes)
+            values = (part_no, first, part["doc_id"].to_pylist(), np.diff(bounds).tolist(), len(ids), words, offsets.tolist(), escapes)
             kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names=[c.split(" ")[0] for c in _ROW.split(", ")])
-            row += 1
+            first += len(ids)
 
     return write
 
@@ -128,31 +128,36 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = N
     ordered.mapInArrow(_write(read_tokenizer(tokenizer), end_id), _ROW).write.parquet(path)
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            ids = decode(row["words"], np.array(row["offsets"], dtype=np.int64), row["escapes"], row["n_ids"])
-            bounds = np.concatenate(([0], np.cumsum(row["counts"]))).astype(np.int32)
-            raw = memoryview(ids.astype("<u4").tobytes())
-            columns = {
-                "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                "start": pa.array(row["first"] + bounds[:-1].astype(np.int64)),
-                "n_tokens": pa.array(row["counts"], pa.int64()),
-                "ids_crc32": pa.array([zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.int64()),
-                "tokens": pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.astype(np.int64))),
-            }
-            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
-
-
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of token files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32`` and ``tokens``."""
+def _read(with_tokens: bool):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids = decode(row["words"], np.array(row["offsets"], dtype=np.int64), row["escapes"], row["n_ids"])
+                bounds = np.concatenate(([0], np.cumsum(row["counts"]))).astype(np.int32)
+                raw = memoryview(ids.astype("<u4").tobytes())
+                columns = {
+                    "doc_id": pa.array(row["doc_ids"], pa.int64()),
+                    "start": pa.array(row["before"] + row["first"] + bounds[:-1].astype(np.int64)),
+                    "n_tokens": pa.array(row["counts"], pa.int64()),
+                    "ids_crc32": pa.array([zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.int64()),
+                }
+                if with_tokens:
+                    columns["tokens"] = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.astype(np.int64)))
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    return read
+
+
+def read_token_files(spark: SparkSession, path: str, with_tokens: bool = True) -> DataFrame:
+    """Documents of token files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32`` and ``tokens``.
+
+    Without ``with_tokens``, the ids are checked and summed up but not returned.
+    """
     rows = spark.read.schema(_ROW).parquet(path)
-    # One row for each file, then one for each row of a file: neither holds ids.
+    # One row for each task that wrote, of which there are as many as shuffle partitions.
     files = rows.groupBy("part").agg(F.sum("n_ids").alias("n"))
     in_order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select(F.col("part").alias("file"), F.coalesce(F.sum("n").over(in_order), F.lit(0)).alias("before_file"))
-    in_file = Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    places = rows.select("part", "row", F.coalesce(F.sum("n_ids").over(in_file), F.lit(0)).alias("before_row"))
-    places = places.join(files, F.col("part") == F.col("file")).select("part", "row", (F.col("before_file") + F.col("before_row")).alias("first"))
-    found = rows.join(places, ["part", "row"])
-    return found.mapInArrow(_read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, tokens array<bigint>")
+    files = files.select("part", F.coalesce(F.sum("n").over(in_order), F.lit(0)).alias("before"))
+    found = rows.join(F.broadcast(files), "part")
+    columns = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return found.mapInArrow(_read(with_tokens), columns + (", tokens array<bigint>" if with_tokens else ""))

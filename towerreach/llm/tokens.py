@@ -10,6 +10,8 @@ library once and its ids are reused.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -76,11 +78,15 @@ class Encoder:
         self.ids = np.array([self.end_id], dtype=np.uint32)
 
     def _add(self, pieces: list[str]) -> None:
-        found = [np.array(e.ids, dtype=np.uint32) for at in range(0, len(pieces), 8192) for e in self.tokenizer.encode_batch_fast(pieces[at : at + 8192], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
+        ids, lengths = [self.ids], []
+        for at in range(0, len(pieces), 8192):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[at : at + 8192], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+        lengths = np.array(lengths, dtype=np.int32)
         self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths))
         self.length = np.concatenate((self.length, lengths))
-        self.ids = np.concatenate((self.ids, *found))
+        self.ids = np.concatenate(ids)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and where each text's ids start."""
@@ -107,3 +113,8 @@ class Encoder:
         closing = np.searchsorted(starts, bounds[1:]) + np.arange(len(column))
         return ids, np.concatenate(([0], ends[closing]))
 
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str, end_id: int = 0) -> Encoder:
+    """The encoder of this process, so that a task knows the words of earlier tasks."""
+    return Encoder(tokenizer, end_id)
