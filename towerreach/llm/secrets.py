@@ -33,10 +33,11 @@ class Rule(NamedTuple):
 
 #: From the first line of a private key to its last line, whatever quotes or line breaks are in between. If
 #: the last line is missing: the header fields and base64 that follow, of which only the last line may be short.
+#: What one part has taken it never gives back, so that no text takes more than linear time.
 _PRIVATE_KEY = (
     r"-----BEGIN\x20[A-Z\x20]{0,20}PRIVATE\x20KEY(?:\x20BLOCK)?-----"
     r"(?:(?:(?!-----)[\s\S])*+-----END\x20[A-Z\x20]{0,20}PRIVATE\x20KEY(?:\x20BLOCK)?-----"
-    r"|(?:(?:\s|\\[nr])*[A-Z][A-Za-z-]+:\x20[^\n\\]*)*(?:[^A-Za-z0-9+/=]{0,40}[A-Za-z0-9+/=]{20,})+(?:[^A-Za-z0-9+/=]{0,40}[A-Za-z0-9+/=]+(?=[\"'\\]|[,;\x20\t\r]*(?:\n|\Z)))?)?"
+    r"|(?:(?:\s|\\[nr])++[A-Z][A-Za-z-]*+:\x20(?:(?![A-Za-z0-9+/=]{40})[^\n\\])*+)*+(?:[^A-Za-z0-9+/=]{0,40}[A-Za-z0-9+/=]{20,}+)++(?:[^A-Za-z0-9+/=]{0,40}[A-Za-z0-9+/=]++(?=[\"'\\]|[,;\x20\t\r]*+(?:\n|\Z)))?)?"
 )
 
 RULES = (
