@@ -1,7 +1,8 @@
 """Quality rules: word statistics of a document, and lines that many documents of a host share.
 
-Lines are normalised (trimmed, lower-cased, digits as 0) and hashed. A line
-that more than ``max_documents`` different texts of one host contain is removed
+Lines are normalised (trimmed, lower-cased, digits as 0) and hashed. The first
+and last lines of keys and certificates are never common, since they tell a
+secret scan what lies between them. Any other line that more than ``max_documents`` different texts of one host contain is removed
 from all of them but the first document whose own words pass the rules. A
 document is rejected if a rule on its own words fails, or if too little is left
 of it.
@@ -21,6 +22,7 @@ from towerreach.sources.files import fresh_dir
 
 _SYMBOLS = np.array([chr(b) in "#*$%&|<>" for b in range(256)])
 _BLANKS = b" \t\n\x0b\x0c\r"
+_KEY_BORDER = r"-----(BEGIN|END) [A-Z ]+-----"
 _STATISTICS = "doc_id bigint, text_hash bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 
 
@@ -62,7 +64,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.translate(F.lower(F.trim(line)), "123456789", "000000000"))
+    return F.xxhash64(F.translate(F.lower(F.btrim(line, F.lit(_BLANKS.decode()))), "123456789", "000000000"))
 
 
 def _lines(text: Column) -> Column:
@@ -98,7 +100,7 @@ def judge(documents: DataFrame, max_documents: int = 100, min_words: int = 50, m
     measured = _stored(texts.select("doc_id", "text_hash", "text").mapInArrow(_measure, _STATISTICS), "statistics")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
 
-    of_line = F.transform(_lines(F.col("text")), lambda x: F.struct(_line_hash(x).alias("line"), F.length(F.translate(x, _BLANKS.decode(), "")).alias("chars")))
+    of_line = F.transform(_lines(F.col("text")), lambda x: F.struct(_line_hash(x).alias("line"), F.when(x.rlike(_KEY_BORDER), 0).otherwise(F.length(F.translate(x, _BLANKS.decode(), ""))).alias("chars")))
     lines = texts.select("doc_id", "source", "text_hash", F.posexplode(of_line).alias("place", "x")).where("x.chars > 0").select("doc_id", "source", "text_hash", "place", "x.*")
     common = lines.groupBy("source", "line", "text_hash").agg(F.lit(1).alias("one")).groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
     common = common.select(F.col("source").alias("host"), F.col("line").alias("common"))
