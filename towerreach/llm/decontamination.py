@@ -140,7 +140,8 @@ class _Items:
 
 def _scan(items: _Items, last: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches):
+        # The items are sorted with each part of the documents, so that parts grow with them.
+        for batch in parts(batches, max(4 << 20, 8 * len(items.symbols))):
             hashes, bounds = hash_words(batch["text"], ALPHANUMERIC, lower=True)
             hits, named = batch["hits"].to_pylist(), batch["items"].to_pylist()
             longest = batch["longest"].to_pylist()
@@ -154,9 +155,13 @@ def _scan(items: _Items, last: bool):
                     begins = np.flatnonzero(np.diff(word[order], prepend=-2) != 1)
                     breaks = np.union1d(begins, np.flatnonzero(np.diff(document[order], prepend=-1)))
                     first, final = order[breaks], order[np.append(breaks[1:], len(order)) - 1] if len(order) else order
-                    partner, shared = items.longest_matches(ranks, place[first])
-                    for d, start, stop, item, size in zip(document[first].tolist(), word[first].tolist(), (word[final] + length).tolist(), partner.tolist(), shared.tolist()):
+                    for d, start, stop in zip(document[first].tolist(), word[first].tolist(), (word[final] + length).tolist()):
                         hits[d] = [*(hits[d] or []), {"start": start - int(bounds[d]), "stop": stop - int(bounds[d])}]
+                    # Where items overlap, the longest match may start inside a run.
+                    partner, shared = items.longest_matches(ranks, place)
+                    best = np.lexsort((word, -shared, document))
+                    best = best[np.flatnonzero(np.diff(document[best], prepend=-1))]
+                    for d, start, item, size in zip(*(x[best].tolist() for x in (document, word, partner, shared))):
                         if longest[d] is None or size > longest[d]["n_words"]:
                             longest[d] = {"item_id": items.ids[items.item[item]], "item_word": int(items.word[item]), "word": start - int(bounds[d]), "n_words": size}
                     pairs = np.unique(np.stack((document, window)), axis=1)
@@ -197,7 +202,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, columns: list[
     ``n_hit``, ``n_items`` and ``items`` (identifiers of the items that have
     occurring windows, sorted as strings), ``items_sha256`` (of those, joined
     by commas), ``hits`` (runs of hit words), ``longest`` (the longest verbatim
-    match at the start of a run, with its places in item and document) and
+    match of at least a window, with its places in item and document) and
     ``contaminated``: some word is hit, and at least one in ``one_in``.
 
     Tasks hold the benchmark in blocks of ``max_block_bytes``. A larger
