@@ -1,12 +1,13 @@
 """Recovery behaviour of the daily refresh over a snapshot store."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from towerreach.operators.merge import merge_snapshot
-from towerreach.plans import jobs, tables
+from towerreach.plans import coverage, jobs, reports, snapshots, tables
 from towerreach.sources import files
 from towerreach.sources.snapshot import SnapshotStore
 from towerreach.sources.towers_csv import read_diff_files
@@ -82,3 +83,16 @@ def test_no_pending_day_does_nothing(spark, sf001, store):
     res = jobs.refresh(spark, store, DAY, diffs=tables.diffs(spark, sf001), table=None)
     assert res.action == "unchanged"
     assert len(store.complete()) == 1
+
+
+def test_nothing_to_merge_gives_the_initial_snapshot(spark, sf001, scratch):
+    folder = os.path.join(scratch, "no-days")
+    for name in ("tower_export", "tower_diffs", "probes", "diff_manifest"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (table.limit(0) if name == "diff_manifest" else table).write.parquet(f"{folder}/{name}.parquet")
+    initial = tables.initial_snapshot(spark, folder)
+    for merged in (snapshots.merge_diffs(spark, folder), snapshots.stored_merge(spark, folder)):
+        assert merged.count() == initial.count() and merged.exceptAll(initial).isEmpty()
+    summary = coverage.coverage_summary(spark, folder)
+    assert snapshots.refresh_then_coverage(spark, folder).exceptAll(summary).isEmpty()
+    assert reports.lookup_position(spark, folder).count() == 1

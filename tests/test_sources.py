@@ -62,7 +62,7 @@ def test_jdbc_export_twice_keeps_one_copy(spark, sf001):
     url = "jdbc:derby:memory:towerreach_test;create=true"
     snap = tables.initial_snapshot(spark, sf001)
     for _ in range(2):
-        write_jdbc(snap, url, "cell_towers", column_types=snapshots.LOCAL_JDBC_COLUMN_TYPES)
+        write_jdbc(snap, url, "cell_towers", column_types="identifier VARCHAR(64), radio VARCHAR(32)")
     back = read_jdbc(spark, url, "cell_towers")
     assert back.rdd.getNumPartitions() == 5
     assert back.count() == snap.count()

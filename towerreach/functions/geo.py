@@ -1,9 +1,10 @@
 """Great-circle geometry as Spark column expressions.
 
-Distances use the haversine formula on a sphere. The argument of ``asin`` is
-clamped to 1 so that rounding near the antipode cannot produce NaN; the clamp
-is a ``when`` rather than ``least`` because ``least(1.0, NULL)`` is 1.0 and
-would invent a distance for a missing coordinate.
+Distances use the haversine formula on a sphere. Rounding can take the value
+under its root slightly below 0 (two names of one point beyond a pole) or above
+1 (near the antipode), so it is clamped. The clamp is a ``when`` rather than
+``least`` or ``greatest``, which would invent a distance for a missing
+coordinate; a coordinate that is not a number gives a distance that is none.
 """
 
 from pyspark.sql import Column
@@ -27,9 +28,8 @@ def haversine_m(lat1, lon1, lat2, lon2, earth_radius_m: float = EARTH_RADIUS_M)
     dp = p2 - p1
     dl = F.radians(_col(lon2)) - F.radians(_col(lon1))
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    root = F.sqrt(a)
-    clamped = F.when(root > 1.0, F.lit(1.0)).otherwise(root)
-    return F.lit(2.0 * earth_radius_m) * F.asin(clamped)
+    clamped = F.when(a < 0.0, 0.0).when((a > 1.0) & ~F.isnan(a), 1.0).otherwise(a)
+    return F.lit(2.0 * earth_radius_m) * F.asin(F.sqrt(clamped))
 
 
 def unit_vector(lat, lon) -> tuple[Column, Column, Column]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from towerreach.operators.membership import maybe_among
 from towerreach.operators.towers import snapshot_projection, with_identifier
-from towerreach.schemas import TECHNOLOGIES
+from towerreach.schemas import SNAPSHOT_COLUMNS, TECHNOLOGIES
 
 
 def keyed_changes(changes: DataFrame, key_mode: str = "md5") -> DataFrame:
@@ -93,9 +93,12 @@ def unchanged_rows(previous: DataFrame, latest: DataFrame) -> DataFrame:
     return previous.join(latest.select("identifier"), "identifier", "left_anti")
 
 
-def merge_snapshot(previous: DataFrame, changes: DataFrame, key_mode: str = "md5") -> DataFrame:
+def merge_snapshot(previous: DataFrame, changes: DataFrame, key_mode: str = "md5", extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """The merged snapshot: unchanged previous rows plus surviving changes.
 
+    ``extra_columns`` of raw tower rows, such as ``mcc``, are carried along if
+    ``previous`` has them too.
+
     ``changes`` are raw tower rows (14 columns). In md5 mode the technology
     filter is applied to the changes first (and reaches the scan): radio is
     part of the key, so a dropped row can never share an identifier with a
@@ -113,5 +116,5 @@ def merge_snapshot(previous: DataFrame, changes: DataFrame, key_mode: str = "md5
     last = last_update_per_tower(keyed).where(F.col("last_updated").isNotNull())
     latest = keyed.join(last.withColumnRenamed("last_updated", "updated"), ["identifier", "updated"])
     kept = previous.join(last.select("identifier"), "identifier", "left_anti")
-    merged = kept.unionByName(snapshot_projection(latest))
+    merged = kept.unionByName(latest.select(*SNAPSHOT_COLUMNS, *extra_columns))
     return merged.where(F.col("radio").isin(*TECHNOLOGIES))

@@ -6,7 +6,7 @@ distinct counts group on (group, key) first; approximate ones use
 HyperLogLog++ sketches and never materialise the distinct keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerreach.functions.files import file_name_day
@@ -256,3 +256,31 @@ def merge_statistics(previous: DataFrame, removed: DataFrame, added: DataFrame)
         F.col("new").alias("new_identifiers"),
         (unchanged + F.col("change")).alias("merged_rows"),
     )
+
+
+def range_outliers(snapshot: DataFrame, factor: float, percent: int = 99) -> DataFrame:
+    """Snapshot rows whose range is over ``factor`` times their technology's percentile, with it as ``p99``.
+
+    The percentile is exact: the smallest range that at least ``percent`` % of
+    the rows with a positive range do not exceed. It follows from the number of
+    rows with each range and running sums over those, not from sorted rows.
+    """
+    per_range = snapshot.where(F.col("range") > 0).groupBy("radio", "range").agg(F.count(F.lit(1)).alias("n"))
+    upwards = Window.partitionBy("radio").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
+    placed = per_range.select("radio", "range", F.sum("n").over(upwards).alias("below"), F.sum("n").over(Window.partitionBy("radio")).alias("all"))
+    limits = placed.where(100 * F.col("below") >= percent * F.col("all")).groupBy("radio").agg(F.min("range").alias("p99"))
+    # One row for each technology.
+    found = snapshot.join(F.broadcast(limits), "radio").where(F.col("range") > factor * F.col("p99").cast("double"))
+    return found.select(*snapshot.columns, "p99")
+
+
+def rekeyed_towers(snapshot: DataFrame) -> DataFrame:
+    """Cells that a snapshot holds under two or more identifiers, with their number and that of rows.
+
+    ``snapshot`` rows carry ``mcc``, ``net``, ``area`` and ``cell``, which with
+    ``radio`` name a cell; NULL is a value like any other. Such a cell counts
+    more than once in coverage.
+    """
+    cell = ["radio", "mcc", "net", "area", "cell"]
+    per_tower = snapshot.groupBy(*cell, "identifier").agg(F.count(F.lit(1)).alias("n"))
+    return per_tower.groupBy(*cell).agg(F.count(F.lit(1)).alias("identifiers"), F.sum("n").alias("rows")).where(F.col("identifiers") > 1)

@@ -33,13 +33,15 @@ def snapshot_projection(df: DataFrame) -> DataFrame:
     return df.select(*SNAPSHOT_COLUMNS)
 
 
-def build_snapshot(raw: DataFrame, key_mode: str = "md5") -> DataFrame:
+def build_snapshot(raw: DataFrame, key_mode: str = "md5", extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Raw tower rows to snapshot rows: key, project, keep four technologies.
 
+    ``extra_columns`` of the raw rows are kept as well.
+
     The filter is written first so that it reaches the scan; it commutes with
     the key because the key is computed per row.
     """
-    return snapshot_projection(with_identifier(technology_filter(raw), key_mode))
+    return with_identifier(technology_filter(raw), key_mode).select(*SNAPSHOT_COLUMNS, *extra_columns)
 
 
 def preview(snapshot: DataFrame, n: int = 20) -> DataFrame:

@@ -1,7 +1,6 @@
 """Snapshot jobs over a data folder: load, merge, refresh, export, history."""
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +15,6 @@ from towerreach.sources.jdbc import read_jdbc
 from towerreach.sources.snapshot import TABLE_NAME, SnapshotStore, read_technology
 from towerreach.schemas import SNAPSHOT_COLUMNS
 
-# Column types for an in-process Derby database, which would otherwise store
-# strings as CLOB (not comparable in filters).
-LOCAL_JDBC_COLUMN_TYPES = "identifier VARCHAR(64), radio VARCHAR(32)"
-
-
-def local_jdbc_url() -> str:
-    """A new in-process database, so concurrent jobs never share a table."""
-    return f"jdbc:derby:memory:towerreach_{uuid.uuid4().hex};create=true"
-
-
-def _export_local(snapshot: DataFrame, url: str | None = None) -> str:
-    url = url or local_jdbc_url()
-    jobs.export_jdbc(snapshot, url, TABLE_NAME, column_types=LOCAL_JDBC_COLUMN_TYPES)
-    return url
-
-
 def _seeded_store(spark: SparkSession, data_dir: str, key_mode: str = "md5") -> tuple[SnapshotStore, str]:
     """A fresh store holding the initial snapshot as of the export day."""
     store = SnapshotStore(spark, files.fresh_dir(spark, "snapshots"), key_mode)
@@ -65,16 +48,18 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_export(spark, tables.export(spark, data_dir))
 
 
-def load_export(spark: SparkSession, export: DataFrame) -> DataFrame:
-    """Loads an export: snapshot written, table registered, database copy.
+def load_export(spark: SparkSession, export: DataFrame, url: str | None = None, **database) -> DataFrame:
+    """Loads an export: snapshot written, table registered, rows reported.
 
+    With a JDBC ``url``, which all executors must reach, the rows are copied to
+    that database; ``database`` holds more options of ``jobs.export_jdbc``.
     Returns the snapshot read back from the registered table.
     """
     store = SnapshotStore(spark, files.fresh_dir(spark, "snapshots"))
     res = jobs.initial_load(store, export, tables.EXPORT_DAY, table=TABLE_NAME)
     print(f"initial load: {res.rows} rows written to {res.path}")
-    snap = store.read(res.path)
-    _export_local(snap)
+    if url:
+        jobs.export_jdbc(store.read(res.path), url, **database)
     return spark.table(TABLE_NAME).select(*SNAPSHOT_COLUMNS)
 
 
@@ -113,14 +98,14 @@ def scan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(path)
 
 
-def export_snapshot_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copies the stored initial snapshot into an in-process database and reads it back.
+def export_snapshot_jdbc(spark: SparkSession, data_dir: str, url: str, **database) -> DataFrame:
+    """Copies the stored initial snapshot into the database at ``url`` and reads it back.
 
     Each technology's child table is filled from that technology's partition
     folder only.
     """
     store, path = _seeded_store(spark, data_dir)
-    url = _export_local(store.read(path))
+    jobs.export_jdbc(store.read(path), url, **database)
     back = read_jdbc(spark, url, TABLE_NAME)
     return back.select(
         F.col("IDENTIFIER").cast("string").alias("identifier"),
@@ -168,18 +153,22 @@ def merge_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_changes(spark, tables.export(spark, data_dir), tables.diffs(spark, data_dir), days)
 
 
-def merge_changes(spark: SparkSession, export: DataFrame, diffs: DataFrame, days: DataFrame, files_checked: bool = False) -> DataFrame:
+def merge_changes(
+    spark: SparkSession, export: DataFrame, diffs: DataFrame, days: DataFrame, files_checked: bool = False, url: str | None = None, **database
+) -> DataFrame:
     """Merges the change rows of ``days`` into the stored snapshot of an export.
 
-    The new snapshot is written to its own folder and copied to the
-    database; the rows are returned as read back from the new folder.
+    The new snapshot is written to its own folder and, with a JDBC ``url``,
+    copied to that database; the rows are returned as read back from the new
+    folder. Without days, it holds what the export does.
     """
     store = SnapshotStore(spark, files.fresh_dir(spark, "snapshots"))
     path = jobs.initial_load(store, export, tables.EXPORT_DAY, table=None).path
-    as_of = days.agg(F.max("date")).first()[0]
+    as_of = tables.merged_day(days)
     res = jobs.merge(store, path, diffs, days, as_of, table=TABLE_NAME, files_checked=files_checked)
     snap = store.read(res.path)
-    _export_local(snap)
+    if url:
+        jobs.export_jdbc(snap, url, **database)
     return snap
 
 
@@ -231,7 +220,7 @@ def stored_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest's days merged into the initial snapshot, written and read back."""
     store = SnapshotStore(spark, files.fresh_dir(spark, "snapshots"))
     days = tables.manifest(spark, data_dir)
-    as_of = days.agg(F.max("date")).first()[0]
+    as_of = tables.merged_day(days)
     previous = tables.initial_snapshot(spark, data_dir)
     res = jobs.merge(store, previous, tables.diffs(spark, data_dir), days, as_of, table=None)
     return store.read(res.path)

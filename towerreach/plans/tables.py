@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from towerreach.operators.changes import changes_of_days
 from towerreach.operators.towers import build_snapshot
@@ -38,6 +39,11 @@ def initial_snapshot(spark, data_dir, key_mode: str = "md5") -> DataFrame:
     return build_snapshot(export(spark, data_dir), key_mode)
 
 
+def merged_day(days: DataFrame) -> dt.date:
+    """The newest day of ``days``, or the export's if there is none to merge."""
+    return days.agg(F.max("date")).first()[0] or EXPORT_DAY
+
+
 def manifest_changes(spark, data_dir) -> DataFrame:
     """Change rows of the manifest's days, with ``diff_date``."""
     return changes_of_days(diffs(spark, data_dir), manifest(spark, data_dir))
@@ -108,12 +114,12 @@ SELECT probe_id, lat, lon FROM probes WHERE NOT coalesce({_valid('lat')} AND {_v
 
 
 def distance_sql(lat1: str, lon1: str, lat2: str, lon2: str, radius: float = 6378137.0) -> str:
-    """Haversine distance in metres, the sqrt clamped to 1 (NULL stays NULL)."""
+    """Haversine distance in metres, the value under the root clamped to 0 and 1 (NULL stays NULL)."""
     a = (
-        f"sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+        f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
         f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))"
     )
-    return f"(2 * {radius!r} * asin(CASE WHEN {a} > 1 THEN 1.0 ELSE {a} END))"
+    return f"(2 * {radius!r} * asin(sqrt(CASE WHEN {a} < 0 THEN 0.0 WHEN {a} > 1 AND NOT isnan({a}) THEN 1.0 ELSE {a} END)))"
 
 
 def summary_sql(snapshot_sql: str, radius: float = 6378137.0) -> str:
