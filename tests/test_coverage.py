@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from towerreach.functions.geo import haversine_m
 from towerreach.operators import coverage as cov
+from towerreach.plans import tables
 from towerreach.schemas import EARTH_RADIUS_M, LEGACY_EARTH_RADIUS_M
 from towerreach.sources import files
 from towerreach.sources.snapshot import read_snapshot, write_snapshot
@@ -166,3 +167,38 @@ def test_hot_cell_is_split_by_adaptive_execution(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_two_names_of_a_point_beyond_a_pole_are_one_point(spark):
+    rows = [(91.0 + n / 7, float(n), 89.0 - n / 7, n + 180.0) for n in range(60)]
+    rows = spark.createDataFrame(rows + [(float("nan"), 0.0, 1.0, 1.0), (None, 0.0, 1.0, 1.0)], "a double, b double, c double, d double")
+    found = [r[0] for r in rows.select(haversine_m("a", "b", "c", "d")).collect()]
+    assert max(found[:60]) < 0.2 and found[60] != found[60] and found[61] is None
+
+
+def test_dense_cells_are_shared_by_tasks(spark):
+    # Made up: a third of all positions and of all towers stand in one place.
+    third = lambda n: F.when(F.col("id") % 3 == 0, 50.0 + F.col("id") / 1e9).otherwise(F.col("id") * 180.0 / n - 90)
+    positions = spark.range(6000).select(F.col("id").alias("probe_id"), third(6000).alias("lat"), F.lit(8.0).alias("lon"))
+    towers = spark.range(3000).select(F.col("id").cast("string").alias("identifier"), F.lit("GSM").alias("radio"), third(3000).alias("lat"), F.lit(8.001).alias("lon"), F.lit(300).alias("range"))
+    pc, tc = cov.position_cells(positions, cov.tower_levels(towers), ["probe_id"]), cov.tower_cells(towers)
+    plain = pc.join(tc, cov.CELL_KEY)
+    shared = cov.join_cells(pc, tc, block_rows=100)
+    assert shared.columns == plain.columns and plain.exceptAll(shared).isEmpty() and shared.count() == plain.count()
+    dense = cov.dense_cells(pc, tc, 100)
+    row = dense.first()
+    assert dense.count() == 1 and (row._pparts, row._tparts) == (20, 10)
+    blocks = cov._in_blocks(pc, dense, "_pparts", "_tparts").join(cov._in_blocks(tc, dense, "_tparts", "_pparts"), [*cov.CELL_KEY, "_pparts", "_tparts"])
+    sizes = [r["count"] for r in blocks.groupBy(*cov.CELL_KEY, "_pparts", "_tparts").count().where("count > 1000").collect()]
+    assert len(sizes) == 200 and max(sizes) < 2 * min(sizes)
+
+
+def test_many_possible_pairs_are_joined_in_blocks(spark, sf001, monkeypatch):
+    snapshot, positions = tables.initial_snapshot(spark, sf001), cov.valid_positions(tables.probes(spark, sf001))
+    plain = cov.coverage_join(positions, snapshot)
+    monkeypatch.setattr(cov, "FEW_PAIRS", 0)
+    monkeypatch.setattr(cov.join_cells, "__defaults__", (4,))
+    for sent in (100_000, 3):
+        monkeypatch.setattr(cov, "MAX_SENT_CELLS", sent)
+        shared = cov.coverage_join(positions, snapshot)
+        assert plain.exceptAll(shared).isEmpty() and shared.count() == plain.count()

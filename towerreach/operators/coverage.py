@@ -20,8 +20,10 @@ has no special cases at the poles or the antimeridian:
    so no deduplication is needed and repeated tower rows keep counting.
 
 Both sides are shuffled on the cell key (or, when adaptive execution finds
-one side small after the shuffle map stage, broadcast). Dense cities make
-some cells hot; adaptive skew-join handling splits those partitions.
+one side small after the shuffle map stage, broadcast). A cell costs its
+positions times its towers, which its size in bytes does not tell. So cells are
+counted first, and those that cost much are cut into blocks of positions and
+towers that meet in tasks of their own.
 """
 
 import math
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 from towerreach.functions.geo import haversine_m, unit_vector
 from towerreach.functions.positions import parse_coordinate
 from towerreach.schemas import EARTH_RADIUS_M, TECHNOLOGIES
-from towerreach.sources.files import work_root
+from towerreach.sources import files
 from towerreach.sources.snapshot import NEAR_REACH_M
 
 # Finest and coarsest grid levels. Cells at MIN_LEVEL have an edge of 2^-14
@@ -44,7 +46,7 @@ MAX_LEVEL = 2
 # Added to the chord so that rounding in the unit vectors cannot drop a pair.
 CHORD_PAD = 1e-12
 
-def _finite(c):
+def finite(c):
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
@@ -114,7 +116,7 @@ def position_counts(snapshot: DataFrame, lat_text: str, lon_text: str, radius_m:
     row groups near the position and those of towers with a long reach are read.
     """
     lat, lon = parse_coordinate(F.lit(lat_text)), parse_coordinate(F.lit(lon_text))
-    near = snapshot.where(_may_reach(lat, radius_m))
+    near = reachable_towers(snapshot.where(_may_reach(lat, radius_m)))
     reach = near.where(F.col("range") > haversine_m(lat, lon, "lat", "lon", radius_m))
     counts = [F.count(F.when(F.col("radio") == t, F.lit(1))).cast("bigint").alias(t.lower()) for t in TECHNOLOGIES]
     out = reach.agg(*counts).select(lat.alias("lat"), lon.alias("lon"), "*")
@@ -127,7 +129,7 @@ def position_counts(snapshot: DataFrame, lat_text: str, lon_text: str, radius_m:
 
 def reachable_towers(towers: DataFrame) -> DataFrame:
     """Towers that can reach some position: finite position, range > 0."""
-    return towers.where(_finite(F.col("lat")) & _finite(F.col("lon")) & (F.col("range") > 0))
+    return towers.where(finite(F.col("lat")) & finite(F.col("lon")) & (F.col("range") > 0))
 
 
 def weighted_towers(towers: DataFrame, extra_columns=()) -> DataFrame:
@@ -190,7 +192,7 @@ def position_cells(positions: DataFrame, levels: DataFrame, columns) -> DataFram
     keeps only the levels in use is broadcast with a fixed bound.
     """
     x, y, z = unit_vector("lat", "lon")
-    ok = _finite(F.col("lat")) & _finite(F.col("lon"))
+    ok = finite(F.col("lat")) & finite(F.col("lon"))
     p = positions.where(ok).select(
         *columns,
         F.col("lat").alias("_plat"),
@@ -215,6 +217,58 @@ def position_cells(positions: DataFrame, levels: DataFrame, columns) -> DataFram
 
 CELL_KEY = ["_level", "_ix", "_iy", "_iz"]
 
+# A dense cell is cut into blocks of about so many positions and so many towers.
+BLOCK_ROWS = 2048
+
+# Up to so many dense cells are sent to all tasks; more are joined like any table.
+MAX_SENT_CELLS = 100_000
+
+# If positions times towers are fewer than this, one task could join them all,
+# and cells need not be counted. A row takes at least ROW_BYTES in a file.
+FEW_PAIRS = 1 << 36
+ROW_BYTES = 24
+
+
+def _most_rows(table: DataFrame) -> int:
+    """An upper estimate of a table's rows, from the sizes of the files that it comes from."""
+    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.length())) // ROW_BYTES
+
+
+def dense_cells(position_cells: DataFrame, tower_cells: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Cells where more pairs meet than in one block, with the number of parts to cut each side into."""
+    p = position_cells.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("_np"))
+    t = tower_cells.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("_nt"))
+    dense = p.join(t, CELL_KEY).where(F.col("_np") * F.col("_nt") > block_rows**2)
+    return dense.select(*CELL_KEY, *(F.ceil(F.col(n) / block_rows).cast("int").alias(parts) for n, parts in (("_np", "_pparts"), ("_nt", "_tparts"))))
+
+
+def _in_blocks(rows: DataFrame, dense: DataFrame, own: str, other: str) -> DataFrame:
+    """Rows dealt to the ``own`` parts of their cell and repeated for each of the ``other`` side's parts."""
+    one = F.lit(1)
+    return rows.join(dense, CELL_KEY, "left").select(
+        *rows.columns,
+        F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, one)).cast("int").alias(own),
+        F.explode(F.sequence(F.lit(0), F.coalesce(other, one) - 1)).alias(other),
+    )
+
+
+def join_cells(position_cells: DataFrame, tower_cells: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Positions and towers that meet in a grid cell; dense cells are shared by many tasks."""
+    spark = position_cells.sparkSession
+    dense = dense_cells(position_cells, tower_cells, block_rows)
+    found = dense.limit(MAX_SENT_CELLS + 1).collect()
+    if not found:
+        return position_cells.join(tower_cells, CELL_KEY)
+    if len(found) <= MAX_SENT_CELLS:
+        dense = F.broadcast(spark.createDataFrame(found, dense.schema))
+    else:
+        path = files.fresh_dir(spark, "dense-cells")
+        dense.write.parquet(path)
+        dense = spark.read.schema(dense.schema).parquet(path)
+    parts = ["_pparts", "_tparts"]
+    return _in_blocks(position_cells, dense, *parts).join(_in_blocks(tower_cells, dense, *reversed(parts)), [*CELL_KEY, *parts]).drop(*parts)
+
 
 def coverage_pairs(
     positions: DataFrame,
@@ -232,7 +286,7 @@ def coverage_pairs(
     position columns, ``_plat``, ``_plon``, the tower columns, ``range`` and
     ``distance_m``. ``cells``, when given, is ``tower_cells(towers, radius_m,
     tower_columns)`` computed once and stored, for repeated lookups against
-    the same snapshot.
+    the same snapshot; few positions at a time then need no blocks.
     """
     if cells is None:
         tw = tower_cells(towers, radius_m, tower_columns)
@@ -242,7 +296,8 @@ def coverage_pairs(
         levels = cells.select("_level").distinct()
     pc = position_cells(positions, levels, list(position_columns))
     d = haversine_m("_plat", "_plon", "lat", "lon", radius_m)
-    joined = pc.join(tw, CELL_KEY)
+    few = cells is not None or _most_rows(positions) * _most_rows(towers) < FEW_PAIRS
+    joined = pc.join(tw, CELL_KEY) if few else join_cells(pc, tw)
     out = joined.select(*position_columns, "_plat", "_plon", *tower_columns, "range", d.alias("distance_m"))
     return out.where(F.col("range") > F.col("distance_m"))
 
@@ -387,7 +442,7 @@ def coverage_changes(
     )
     # Used twice below: materialised once (in the checkpoint directory) so
     # the join with the differing towers is not run again.
-    work_root(positions.sparkSession)
+    files.work_root(positions.sparkSession)
     change = change.checkpoint()
     affected = change.select(F.col("_plat").alias("lat"), F.col("_plon").alias("lon")).distinct()
     prior = (
