@@ -2,11 +2,16 @@
 
 The state is a table of (identifier, radio, lat, lon, range, updated): per
 identifier, the rows carrying the largest non-NULL ``updated`` seen so far,
-ties and repeats kept. Keeping only the latest rows is associative, so each
-micro-batch computes ``latest(state ∪ batch)`` and writes it as the batch's
-own state folder; the result does not depend on how files are grouped into
-batches or in which order they arrive. The state is distributed (a Parquet
-table, merged with an aggregate and a join), never held by one task.
+ties and repeats kept. Keeping only the latest rows is associative, so the
+result does not depend on how files are grouped into batches or in which order
+they arrive.
+
+A micro-batch writes the latest rows of its own files, not the whole state.
+Like a binary counter, every second batch merges its rows with those of the
+batch before, every fourth with those of the last three, and so on. After n
+batches the state is in at most log2(n) + 1 folders, and a row has been written
+as many times at most, so that a batch costs what it brings, not what the
+stream has seen.
 """
 
 import datetime as dt
@@ -46,15 +51,25 @@ class LatestChangesStream:
         self.key_mode = key_mode
         self.max_files_per_trigger = max_files_per_trigger
 
-    def _state(self, before_epoch: int) -> DataFrame:
-        last = batches.latest_before(self.spark, self.state_root, before_epoch)
-        if last is None:
+    def _folders(self, before_epoch: int, back_to: int = 0) -> list[str]:
+        """The folders that hold the rows of all batches from ``back_to`` to before ``before_epoch``."""
+        found, epoch = [], before_epoch
+        while epoch > back_to:
+            last = batches.latest_before(self.spark, self.state_root, epoch)
+            if last is None:
+                break
+            found.append(last[1])
+            epoch = last[0] + 1 - int(last[2].removeprefix("batches="))
+        return found
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(last[1])
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*folders)
 
     def state(self) -> DataFrame:
         """Current state: latest rows with their ``updated``."""
-        return self._state(2**62)
+        return latest_change_rows(self._read(self._folders(2**62))).select(*STATE_COLUMNS)
 
     def latest(self) -> DataFrame:
         """Current latest rows projected to snapshot columns."""
@@ -63,10 +78,11 @@ class LatestChangesStream:
     def _process(self, batch: DataFrame, epoch: int) -> None:
         if batches.is_complete(self.spark, self.state_root, epoch):
             return
-        rows = keyed_changes(batch.where(F.col("diff_date") > F.lit(self.after)), self.key_mode)
-        merged = self._state(epoch).unionByName(rows.select(*STATE_COLUMNS))
-        new_state = latest_change_rows(merged).select(*STATE_COLUMNS)
-        new_state.write.mode("errorifexists").parquet(batches.new_attempt_dir(self.state_root, epoch))
+        merged = (epoch + 1) & -(epoch + 1)  # the largest power of two that divides the number of batches
+        rows = keyed_changes(batch.where(F.col("diff_date") > F.lit(self.after)), self.key_mode).select(*STATE_COLUMNS)
+        earlier = self._read(self._folders(epoch, back_to=epoch + 1 - merged))
+        latest = latest_change_rows(earlier.unionByName(rows)).select(*STATE_COLUMNS)
+        latest.write.mode("errorifexists").parquet(batches.new_attempt_dir(self.state_root, epoch, f"batches={merged}"))
 
     def run_available(self):
         """Processes every file landed so far, then stops."""
