@@ -197,7 +197,7 @@ def test_many_possible_pairs_are_joined_in_blocks(spark, sf001, monkeypatch):
     snapshot, positions = tables.initial_snapshot(spark, sf001), cov.valid_positions(tables.probes(spark, sf001))
     plain = cov.coverage_join(positions, snapshot)
     monkeypatch.setattr(cov, "FEW_PAIRS", 0)
-    monkeypatch.setattr(cov.join_cells, "__defaults__", (4,))
+    monkeypatch.setattr(cov, "BLOCK_ROWS", 4)
     for sent in (100_000, 3):
         monkeypatch.setattr(cov, "MAX_SENT_CELLS", sent)
         shared = cov.coverage_join(positions, snapshot)

@@ -1,8 +1,11 @@
 """The one-pass day-by-day merge equals merging each day in turn."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from towerreach.operators.coverage import coverage_as_of, version_periods
 from towerreach.operators.history import daily_counts, sequential_merge
 from towerreach.operators.merge import merge_snapshot
 from towerreach.plans import tables
@@ -49,3 +52,16 @@ def test_history_versions_reproduce_every_day(spark, inputs):
         want = sequential_merge(prev, changes.where(F.col("diff_date") <= F.lit(d)))
         got = valid_on(history, d).select(*cols)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_a_day_meets_only_versions_of_its_time(spark):
+    # Made up: one tower that changes every third day for four years, and once in between for a year.
+    day = lambda n: dt.date(2020, 1, 1) + dt.timedelta(days=n)
+    edges = [*range(0, 600, 3), 1000, *range(1003, 1500, 3)]
+    spans = [(None, day(0)), *((day(a), day(b)) for a, b in zip(edges, edges[1:])), (day(edges[-1]), None)]
+    versions = spark.createDataFrame([("t", "GSM", 1.0, 2.0, 100 + n, a, b) for n, (a, b) in enumerate(spans)], "identifier string, radio string, lat double, lon double, range int, valid_from date, valid_to date")
+    periods = version_periods(versions)
+    assert periods.groupBy("range").count().where("count > 2").isEmpty()
+    assert periods.groupBy("_period").count().agg(F.max("count")).first()[0] <= 4
+    lookups = spark.createDataFrame([(n, 1.0, 2.0, day(n), None) for n in range(-5, 1600)], "probe_id long, lat double, lon double, as_of date, requested_at timestamp_ntz")
+    assert {r.probe_id: r.gsm for r in coverage_as_of(lookups, versions).collect()} == dict.fromkeys(range(-5, 1600), 1)

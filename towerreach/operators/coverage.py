@@ -235,31 +235,31 @@ def _most_rows(table: DataFrame) -> int:
     return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.length())) // ROW_BYTES
 
 
-def dense_cells(position_cells: DataFrame, tower_cells: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def dense_cells(position_cells: DataFrame, tower_cells: DataFrame, block_rows: int = BLOCK_ROWS, key=CELL_KEY) -> DataFrame:
     """Cells where more pairs meet than in one block, with the number of parts to cut each side into."""
-    p = position_cells.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("_np"))
-    t = tower_cells.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("_nt"))
-    dense = p.join(t, CELL_KEY).where(F.col("_np") * F.col("_nt") > block_rows**2)
-    return dense.select(*CELL_KEY, *(F.ceil(F.col(n) / block_rows).cast("int").alias(parts) for n, parts in (("_np", "_pparts"), ("_nt", "_tparts"))))
+    p = position_cells.groupBy(*key).agg(F.count(F.lit(1)).alias("_np"))
+    t = tower_cells.groupBy(*key).agg(F.count(F.lit(1)).alias("_nt"))
+    dense = p.join(t, key).where(F.col("_np") * F.col("_nt") > block_rows**2)
+    return dense.select(*key, *(F.ceil(F.col(n) / block_rows).cast("int").alias(parts) for n, parts in (("_np", "_pparts"), ("_nt", "_tparts"))))
 
 
 def _in_blocks(rows: DataFrame, dense: DataFrame, own: str, other: str) -> DataFrame:
     """Rows dealt to the ``own`` parts of their cell and repeated for each of the ``other`` side's parts."""
     one = F.lit(1)
-    return rows.join(dense, CELL_KEY, "left").select(
+    return rows.join(dense, [c for c in dense.columns if c not in (own, other)], "left").select(
         *rows.columns,
         F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, one)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.coalesce(other, one) - 1)).alias(other),
     )
 
 
-def join_cells(position_cells: DataFrame, tower_cells: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Positions and towers that meet in a grid cell; dense cells are shared by many tasks."""
+def join_cells(position_cells: DataFrame, tower_cells: DataFrame, block_rows: int | None = None, key=CELL_KEY) -> DataFrame:
+    """Positions and towers that meet in a cell (``key``); dense cells are shared by many tasks."""
     spark = position_cells.sparkSession
-    dense = dense_cells(position_cells, tower_cells, block_rows)
+    dense = dense_cells(position_cells, tower_cells, block_rows or BLOCK_ROWS, key)
     found = dense.limit(MAX_SENT_CELLS + 1).collect()
     if not found:
-        return position_cells.join(tower_cells, CELL_KEY)
+        return position_cells.join(tower_cells, key)
     if len(found) <= MAX_SENT_CELLS:
         dense = F.broadcast(spark.createDataFrame(found, dense.schema))
     else:
@@ -267,7 +267,7 @@ def join_cells(position_cells: DataFrame, tower_cells: DataFrame, block_rows: in
         dense.write.parquet(path)
         dense = spark.read.schema(dense.schema).parquet(path)
     parts = ["_pparts", "_tparts"]
-    return _in_blocks(position_cells, dense, *parts).join(_in_blocks(tower_cells, dense, *reversed(parts)), [*CELL_KEY, *parts]).drop(*parts)
+    return _in_blocks(position_cells, dense, *parts).join(_in_blocks(tower_cells, dense, *reversed(parts)), [*key, *parts]).drop(*parts)
 
 
 def coverage_pairs(
@@ -277,9 +277,12 @@ def coverage_pairs(
     position_columns=("probe_id",),
     tower_columns=("identifier", "radio"),
     cells: DataFrame | None = None,
+    same_columns=(),
 ) -> DataFrame:
     """Every (position, tower) pair with range > distance, with ``distance_m``.
 
+    Both may have ``same_columns``, in which the rows of a pair must agree.
+
     ``positions`` need ``lat``/``lon`` (doubles) and ``position_columns``;
     ``towers`` need ``lat``, ``lon``, ``range`` and ``tower_columns``. Only
     the named columns travel through the shuffle. Output columns: the
@@ -289,15 +292,16 @@ def coverage_pairs(
     the same snapshot; few positions at a time then need no blocks.
     """
     if cells is None:
-        tw = tower_cells(towers, radius_m, tower_columns)
+        tw = tower_cells(towers, radius_m, [*tower_columns, *same_columns])
         levels = tower_levels(towers, radius_m)
     else:
         tw = cells
         levels = cells.select("_level").distinct()
-    pc = position_cells(positions, levels, list(position_columns))
+    pc = position_cells(positions, levels, [*position_columns, *same_columns])
+    key = [*CELL_KEY, *same_columns]
     d = haversine_m("_plat", "_plon", "lat", "lon", radius_m)
     few = cells is not None or _most_rows(positions) * _most_rows(towers) < FEW_PAIRS
-    joined = pc.join(tw, CELL_KEY) if few else join_cells(pc, tw)
+    joined = pc.join(tw, key) if few else join_cells(pc, tw, key=key)
     out = joined.select(*position_columns, "_plat", "_plon", *tower_columns, "range", d.alias("distance_m"))
     return out.where(F.col("range") > F.col("distance_m"))
 
@@ -456,24 +460,51 @@ def coverage_changes(
     return out.select("probe_id", "radio", was.alias("before"), (was + F.col("_d")).cast("bigint").alias("after"))
 
 
+# Versions are sorted by how long they were valid, into periods of so many days.
+# One that is valid from the start or still current is in the only period without end.
+PERIOD_DAYS = (8, 128, 2048)
+ENDLESS = "endless"
+
+
+def _period(days: int, day):
+    return F.concat(F.lit(f"{days}:"), F.floor(F.unix_date(day) / days).cast("string"))
+
+
+def version_periods(history: DataFrame) -> DataFrame:
+    """Tower versions once for each ``_period`` that they touch: one or two, of a length that fits theirs.
+
+    A day lies in one period of each length, so that it meets the versions of
+    its time and hardly any others of a tower: its first and its current one.
+    """
+    length = F.date_diff("valid_to", "valid_from")
+    last = F.date_sub("valid_to", 1)
+    periods = F.when(length.isNull(), F.array(F.lit(ENDLESS)))
+    for days in PERIOD_DAYS:
+        periods = periods.when(length <= days, F.array_distinct(F.array(_period(days, F.col("valid_from")), _period(days, last))))
+    return history.select("*", F.explode(periods.otherwise(F.array(F.lit(ENDLESS)))).alias("_period"))
+
+
 def coverage_as_of(positions: DataFrame, history: DataFrame, radius_m: float = EARTH_RADIUS_M) -> DataFrame:
     """Coverage of each position against the snapshot version of its ``as_of`` day.
 
     ``positions`` have probe_id, lat, lon, as_of (date) and requested_at;
     ``history`` comes from ``operators.history.tower_history``. Requests
     collapse to distinct (lat, lon, as_of) spots and tower versions to
-    weighted distinct rows; the grid join runs over all versions and keeps
-    the pairs whose version is valid on the spot's day: an as-of join
-    expressed as an equi-join on grid cells plus an interval condition.
+    weighted distinct rows; the grid join runs over versions of the spot's time
+    and keeps the pairs whose version is valid on its day: an as-of join
+    expressed as an equi-join on grid cells and periods plus an interval
+    condition. Candidates do not grow with the days of history.
     """
-    versions = weighted_towers(history, ("valid_from", "valid_to"))
+    versions = version_periods(weighted_towers(history, ("valid_from", "valid_to")))
     spots = positions.select("lat", "lon", "as_of").distinct()
+    periods = F.array(F.lit(ENDLESS), *(_period(days, F.col("as_of")) for days in PERIOD_DAYS))
     pairs = coverage_pairs(
-        spots,
+        spots.select("*", F.explode(periods).alias("_period")),
         versions,
         radius_m,
         position_columns=("as_of",),
         tower_columns=("radio", "valid_from", "valid_to", "_w"),
+        same_columns=("_period",),
     )
     d = F.col("as_of")
     valid = (F.col("valid_from").isNull() | (F.col("valid_from") <= d)) & (
