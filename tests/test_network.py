@@ -20,6 +20,8 @@ QUERIES = {
     "rekeyed_towers": (network.rekeyed_towers, network.REKEYED_TOWERS_SQL),
     "range_outliers": (network.range_outliers, network.RANGE_OUTLIERS_SQL),
     "expire_towers": (network.expire_towers, network.EXPIRED_SNAPSHOT_SQL),
+    "tower_map_tiles": (network.tower_map_tiles, network.TOWER_MAP_TILES_SQL),
+    "consolidate_snapshot": (network.consolidate_snapshot, network.CONSOLIDATED_SNAPSHOT_SQL),
     "nearest_towers": (lambda *a: network.nearest_towers(*a).drop("identifier"), network.NEAREST_DISTANCES_SQL),
     "coverage_map": (lambda *a: network.coverage_map(*a, step=5.0), network.coverage_map_sql(5.0)),
 }

@@ -6,6 +6,8 @@ distinct counts group on (group, key) first; approximate ones use
 HyperLogLog++ sketches and never materialise the distinct keys.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -284,3 +286,27 @@ def rekeyed_towers(snapshot: DataFrame) -> DataFrame:
     cell = ["radio", "mcc", "net", "area", "cell"]
     per_tower = snapshot.groupBy(*cell, "identifier").agg(F.count(F.lit(1)).alias("n"))
     return per_tower.groupBy(*cell).agg(F.count(F.lit(1)).alias("identifiers"), F.sum("n").alias("rows")).where(F.col("identifiers") > 1)
+
+
+#: The finest zoom of the map, and the latitude at which the map ends.
+MAX_ZOOM = 18
+MAP_EDGE = 85.0511287798
+
+
+def tower_map_tiles(snapshot: DataFrame) -> DataFrame:
+    """(z, x, y, gsm, umts, lte, nr): towers that stand in each Web Mercator map tile, for all zooms from 0 to 18.
+
+    Towers are counted in tiles of the finest zoom; coarser tiles add those up.
+    Rows without a finite position on the map stand in no tile.
+    """
+    on_map = snapshot.where(F.col("lat").between(-MAP_EDGE, MAP_EDGE) & (F.abs("lon") < float("inf")))
+    p, size = F.radians("lat"), float(2**MAX_ZOOM)
+    x = F.floor(size * F.pmod(F.col("lon") + 180.0, F.lit(360.0)) / 360.0)
+    y = F.floor(size * (1 - F.log(F.tan(p) + 1 / F.cos(p)) / math.pi) / 2)
+    inside = lambda c: F.greatest(F.least(c, F.lit(2**MAX_ZOOM - 1)), F.lit(0)).cast("int")
+    counts = [F.count(F.when(F.col("radio") == t, 1)).alias(t.lower()) for t in TECHNOLOGIES]
+    finest = on_map.groupBy(inside(x).alias("x"), inside(y).alias("y")).agg(*counts)
+    names = [t.lower() for t in TECHNOLOGIES]
+    zooms = finest.select("x", "y", *names, F.explode(F.sequence(F.lit(0), F.lit(MAX_ZOOM))).alias("z"))
+    tile = [F.expr(f"shiftright({a}, {MAX_ZOOM} - z)").alias(a) for a in ("x", "y")]
+    return zooms.groupBy("z", *tile).agg(*(F.sum(n).alias(n) for n in names))
