@@ -1,12 +1,21 @@
 """Every query with reference SQL equals it (as a bag) on the small tables."""
 
 import os
+import uuid
 
 import pytest
 
 from tests.compare import bag_diff, duck, ordered_diff
 from towerreach.plans import coverage, reports, snapshots, streams
 
+
+
+def export_snapshot(spark, data_dir):
+    """The export with a database inside this process; a new one for each run."""
+    url = f"jdbc:derby:memory:towerreach_{uuid.uuid4().hex};create=true"
+    return snapshots.export_snapshot_jdbc(spark, data_dir, url, column_types="identifier VARCHAR(64), radio VARCHAR(32)")
+
+
 CASES = {
     "valid_positions": (coverage.valid_positions, coverage.VALID_POSITIONS_SQL),
     "rejected_positions": (coverage.rejected_positions, coverage.REJECTED_POSITIONS_SQL),
@@ -45,7 +54,7 @@ CASES = {
     "sink_partitioned_parquet": (snapshots.sink_partitioned_parquet, snapshots.INITIAL_SNAPSHOT_SQL),
     "scan_snapshot": (snapshots.scan_snapshot, snapshots.INITIAL_SNAPSHOT_SQL),
     "scan_technology": (snapshots.scan_technology, snapshots.TECHNOLOGY_PARTITION_SQL),
-    "export_snapshot_jdbc": (snapshots.export_snapshot_jdbc, snapshots.INITIAL_SNAPSHOT_SQL),
+    "export_snapshot_jdbc": (export_snapshot, snapshots.INITIAL_SNAPSHOT_SQL),
     "last_update_per_tower": (snapshots.last_update_per_tower, snapshots.LAST_UPDATE_PER_TOWER_SQL),
     "latest_change_per_tower": (snapshots.latest_change_per_tower, snapshots.LATEST_CHANGE_PER_TOWER_SQL),
     "unchanged_identifiers": (snapshots.unchanged_identifiers, snapshots.UNCHANGED_IDENTIFIERS_SQL),
