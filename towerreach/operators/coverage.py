@@ -235,6 +235,11 @@ def _most_rows(table: DataFrame) -> int:
     return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.length())) // ROW_BYTES
 
 
+def many_pairs(positions: DataFrame, towers: DataFrame) -> bool:
+    """Whether so many pairs might meet in one cell that one task should not join them."""
+    return _most_rows(positions) * _most_rows(towers) >= FEW_PAIRS
+
+
 def dense_cells(position_cells: DataFrame, tower_cells: DataFrame, block_rows: int = BLOCK_ROWS, key=CELL_KEY) -> DataFrame:
     """Cells where more pairs meet than in one block, with the number of parts to cut each side into."""
     p = position_cells.groupBy(*key).agg(F.count(F.lit(1)).alias("_np"))
@@ -278,10 +283,13 @@ def coverage_pairs(
     tower_columns=("identifier", "radio"),
     cells: DataFrame | None = None,
     same_columns=(),
+    in_blocks: bool | None = None,
 ) -> DataFrame:
     """Every (position, tower) pair with range > distance, with ``distance_m``.
 
     Both may have ``same_columns``, in which the rows of a pair must agree.
+    ``in_blocks`` says whether to look for dense cells and cut them into blocks;
+    by default the sizes of the inputs' files decide.
 
     ``positions`` need ``lat``/``lon`` (doubles) and ``position_columns``;
     ``towers`` need ``lat``, ``lon``, ``range`` and ``tower_columns``. Only
@@ -300,8 +308,9 @@ def coverage_pairs(
     pc = position_cells(positions, levels, [*position_columns, *same_columns])
     key = [*CELL_KEY, *same_columns]
     d = haversine_m("_plat", "_plon", "lat", "lon", radius_m)
-    few = cells is not None or _most_rows(positions) * _most_rows(towers) < FEW_PAIRS
-    joined = pc.join(tw, key) if few else join_cells(pc, tw, key=key)
+    if in_blocks is None:
+        in_blocks = cells is None and many_pairs(positions, towers)
+    joined = join_cells(pc, tw, key=key) if in_blocks else pc.join(tw, key)
     out = joined.select(*position_columns, "_plat", "_plon", *tower_columns, "range", d.alias("distance_m"))
     return out.where(F.col("range") > F.col("distance_m"))
 
@@ -437,7 +446,8 @@ def coverage_changes(
     )
     delta = tagged.groupBy(*cols).agg(F.sum("_w").alias("_w")).where(F.col("_w") != 0)
     spots = positions.select("lat", "lon").distinct()
-    weighted = {"position_columns": (), "tower_columns": ("radio", "_w")}
+    # The rows that a merge changes and the spots that they touch are parts of these tables.
+    weighted = {"position_columns": (), "tower_columns": ("radio", "_w"), "in_blocks": many_pairs(positions, before)}
     change = (
         coverage_pairs(spots, delta, radius_m, **weighted)
         .groupBy("_plat", "_plon", "radio")
