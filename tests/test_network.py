@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import bag_diff, duck
-from towerreach.operators import coverage, coverage_map, dependence, nearest, reports, sightings
+from towerreach.operators import coverage_map, dependence, nearest, reports, sightings
 from towerreach.plans import jobs, network, tables
 from towerreach.schemas import SNAPSHOT_SCHEMA
 from towerreach.sources import files

@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from towerreach.operators import coverage as cov
 from towerreach.operators import merge as mg
