@@ -16,6 +16,7 @@ from towerreach.sources.snapshot import SnapshotStore
 
 QUERIES = {
     "operator_coverage": (network.operator_coverage, network.OPERATOR_COVERAGE_SQL),
+    "coverage_outages": (network.coverage_outages, network.COVERAGE_OUTAGES_SQL),
     "critical_towers": (network.critical_towers, network.CRITICAL_TOWERS_SQL),
     "rekeyed_towers": (network.rekeyed_towers, network.REKEYED_TOWERS_SQL),
     "range_outliers": (network.range_outliers, network.RANGE_OUTLIERS_SQL),
