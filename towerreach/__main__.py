@@ -24,7 +24,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from towerreach.operators.changes import calendar_days, day_list
-from towerreach.operators.coverage import coverage_summary, position_counts, valid_positions
+from towerreach.operators.cell_index import snapshot_cells
+from towerreach.operators.coverage import coverage_summary, many_pairs, position_counts, valid_positions
 from towerreach.plans import jobs
 from towerreach.schemas import EARTH_RADIUS_M, LEGACY_EARTH_RADIUS_M
 from towerreach.sources.snapshot import SnapshotStore
@@ -106,9 +107,12 @@ def _radius(args) -> float:
 
 def _coverage(spark, args) -> None:
     store = SnapshotStore(spark, args.store)
-    snapshot = store.read(_current(store)[1])
+    path = _current(store)[1]
+    snapshot = store.read(path)
     positions = valid_positions(spark.read.parquet(args.lookups)).select("probe_id", "lat", "lon")
-    coverage_summary(positions, snapshot, _radius(args)).write.mode("errorifexists").parquet(args.out)
+    cells = snapshot_cells(store, path, _radius(args))
+    summary = coverage_summary(positions, snapshot, _radius(args), cells=cells, in_blocks=many_pairs(positions, snapshot))
+    summary.write.mode("errorifexists").parquet(args.out)
 
 
 def _lookup(spark, args) -> None:

@@ -327,6 +327,7 @@ def coverage_summary(
     radius_m: float = EARTH_RADIUS_M,
     extra_columns=(),
     cells: DataFrame | None = None,
+    in_blocks: bool | None = None,
 ) -> DataFrame:
     """One row per position: probe_id, lat, lon, gsm, umts, lte, nr counts.
 
@@ -338,7 +339,7 @@ def coverage_summary(
     in reach get zeros through a union into the same aggregate, not an
     outer join. ``extra_columns`` of the positions are carried through.
     ``cells`` are precomputed tower cells with ``radio`` and, if weighted,
-    ``_w``.
+    ``_w``. ``in_blocks`` is that of ``coverage_pairs``.
     """
     extra = list(extra_columns)
     if cells is None:
@@ -346,7 +347,7 @@ def coverage_summary(
     else:
         towers, tower_cols = snapshot, tuple(c for c in ("radio", "_w") if c in cells.columns)
     spots = positions.select("lat", "lon").distinct()
-    pairs = coverage_pairs(spots, towers, radius_m, position_columns=(), tower_columns=tower_cols, cells=cells)
+    pairs = coverage_pairs(spots, towers, radius_m, position_columns=(), tower_columns=tower_cols, cells=cells, in_blocks=in_blocks)
     weight = F.col("_w") if "_w" in tower_cols else F.lit(1)
     pairs = pairs.select("_plat", "_plon", "radio", weight.cast("bigint").alias("_w"))
     base = spots.select(
