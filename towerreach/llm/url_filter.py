@@ -78,7 +78,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], otherwise: str =
     ``max_rule_chars``; split a larger list by top-level domain and judge the
     pages of each with its own part.
 
-    A null URL has no host and no path. Repeated pages are judged alike.
+    Between equal rules, blocking wins. A null URL has no host and no path.
+    Repeated pages are judged alike, and no pages give no rows.
     """
     if (size := sum(len(rule) for _, rule in rules)) > max_rule_chars:
         raise ValueError(f"{size} characters of rules are too many to send to every executor; the limit is {max_rule_chars}")
