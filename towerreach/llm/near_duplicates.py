@@ -37,6 +37,8 @@ from towerreach.sources.files import fresh_dir
 _PART = 1 << 15
 #: Sets with one shingle that a task compares with others; more are dealt over several tasks.
 _SALTED = 1000
+#: The most shingles whose counts are sent to all tasks, because they are too frequent for one.
+_SENT = 10_000
 
 
 def _sets(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,9 +159,13 @@ def _early_shingles(sets: DataFrame, percent: int) -> DataFrame:
     ``leading``.
     """
     each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     # Shingles of one set only come first; they count, but need no rows.
-    own = each.join(shared, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+    shared = _stored(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    # Fewer than ``_SENT`` shingles can each have more than this part of all rows.
+    often = F.col("n") > max(_SALTED // 4, (shared.agg(F.sum("n")).first()[0] or 0) // _SENT)
+    frequent = each.join(F.broadcast(shared.where(often)), "shingle")
+    others = each.join(F.broadcast(shared.where(often).select("shingle")), "shingle", "left_anti").join(shared.where(~often), "shingle")
+    own = frequent.unionByName(others).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
     own = own.join(sets.select("doc_id", "group", F.size("shingles").alias("size")), "doc_id")
     # A similar set has at least percent % of the size in common with this one.
     last = F.greatest(F.lit(0), F.size("ordered") - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
@@ -231,7 +237,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     links = _stored(_confirmed(central, sets, percent), "links")
     apart = _apart(pairs.select("a", "b"), smallest_reachable(links)).join(central, ["a", "b"], "left_anti")
     links = _stored(links.unionByName(_confirmed(apart, sets, percent)), "links")
-    contested = _contested(tables.select("doc_id", "table"), smallest_reachable(links))
+    contested = _stored(_contested(tables.select("doc_id", "table"), smallest_reachable(links)), "contested")
     rest = _stored(_similar_apart(sets.join(contested, "doc_id"), percent), "rest")
     reached = smallest_reachable(_stored(links.unionByName(_confirmed(rest, sets, percent)), "links"))
 
