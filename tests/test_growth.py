@@ -37,3 +37,8 @@ def test_towers_are_only_in_cells_on_the_globe(towers):
     edge = F.pow(F.lit(2.0), F.col("_level"))
     far = sum(F.pow(F.greatest(F.abs(F.col(a) * edge), F.abs((F.col(a) + 1) * edge)), F.lit(2.0)) for a in ("_ix", "_iy", "_iz"))
     assert cov.tower_cells(towers).where(far < 1 - 1e-6).isEmpty()
+
+
+def test_merges_read_changed_towers_once(positions, towers):
+    changes = cov.coverage_changes(positions, towers, towers.where("range < 0"), towers.limit(5))
+    assert any("changed-counts" in path for path in changes.inputFiles()) and changes.count() > 0
