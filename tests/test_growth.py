@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from towerreach.operators import coverage as cov
+from towerreach.operators import dependence
 
 
 def _plan(table) -> str:
@@ -42,3 +43,7 @@ def test_towers_are_only_in_cells_on_the_globe(towers):
 def test_merges_read_changed_towers_once(positions, towers):
     changes = cov.coverage_changes(positions, towers, towers.where("range < 0"), towers.limit(5))
     assert any("changed-counts" in path for path in changes.inputFiles()) and changes.count() > 0
+
+
+def test_operators_of_a_position_are_not_sorted(positions, towers):
+    assert "SortAggregate" not in _plan(dependence.operator_coverage(positions, towers))
