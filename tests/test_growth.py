@@ -47,3 +47,8 @@ def test_merges_read_changed_towers_once(positions, towers):
 
 def test_operators_of_a_position_are_not_sorted(positions, towers):
     assert "SortAggregate" not in _plan(dependence.operator_coverage(positions, towers))
+
+
+def test_pairs_of_critical_towers_are_not_sorted(positions, towers):
+    reduced = [line for line in _plan(dependence.critical_towers(positions, towers)).splitlines() if "_plat" in line and "partial_min" in line]
+    assert reduced and all("HashAggregate" in line for line in reduced)
