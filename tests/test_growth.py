@@ -1,10 +1,12 @@
 """Coverage work that must not grow faster than its tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from towerreach.operators import coverage as cov
-from towerreach.operators import dependence
+from towerreach.operators import dependence, outages
 
 
 def _plan(table) -> str:
@@ -52,3 +54,20 @@ def test_operators_of_a_position_are_not_sorted(positions, towers):
 def test_pairs_of_critical_towers_are_not_sorted(positions, towers):
     reduced = [line for line in _plan(dependence.critical_towers(positions, towers)).splitlines() if "_plat" in line and "partial_min" in line]
     assert reduced and all("HashAggregate" in line for line in reduced)
+
+
+def test_outages_over_long_times(spark):
+    day = lambda n: None if n is None else dt.date(2024, 1, 1) + dt.timedelta(n)
+    # First and last days of towers that reach one position.
+    valid = [(None, 3), (3, 40), (35, 64), (70, 71), (71, 200), (90, 95), (230, None)]
+    rows = [("GSM", 1.0, 1.0, 500, day(a), day(b)) for a, b in valid]
+    history = spark.createDataFrame(rows, "radio string, lat double, lon double, range int, valid_from date, valid_to date")
+    found = outages.coverage_outages(spark.createDataFrame([(1, 1.0, 1.0)], "probe_id long, lat double, lon double"), history)
+    assert sorted((r.lost_on, r.restored_on) for r in found.collect()) == [(day(64), day(70)), (day(200), day(230))]
+
+
+def test_days_covered_by_many_towers_take_few_rows(spark):
+    day = F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int"))
+    pairs = spark.range(300).select(F.lit(1).alias("spot"), day.alias("since"), F.date_add(day, 2).alias("until"))
+    times = outages._covered_times(pairs, ["spot"], *(F.lit(d).cast("date") for d in ("0001-01-01", "9999-12-31")))
+    assert times.count() <= 11
