@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from towerreach.operators import coverage as cov
-from towerreach.operators import dependence, outages
+from towerreach.operators import dependence, nearest, outages
 
 
 def _plan(table) -> str:
@@ -71,3 +71,10 @@ def test_days_covered_by_many_towers_take_few_rows(spark):
     pairs = spark.range(300).select(F.lit(1).alias("spot"), day.alias("since"), F.date_add(day, 2).alias("until"))
     times = outages._covered_times(pairs, ["spot"], *(F.lit(d).cast("date") for d in ("0001-01-01", "9999-12-31")))
     assert times.count() <= 11
+
+
+def test_own_cells_limit_the_search_for_the_nearest_tower(spark):
+    places = spark.createDataFrame([("GSM", 0.6, 0.0, 0.8), ("GSM", 0.6, 0.8, 0.0)], "radio string, x double, y double, z double")
+    spots = spark.createDataFrame([(1.0, 2.0, 0.60001, 0.0, 0.8)], "lat double, lon double, x double, y double, z double")
+    row = nearest._first_limits(spots, nearest.index_cells(places)).first()
+    assert row.radio == "GSM" and 0 < row._limit < 1e-9
