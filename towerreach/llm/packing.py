@@ -129,7 +129,7 @@ def _pack(tokenizer: str, end_id: int, size: int, windows: int, max_padding: int
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer, end_id)
         packer = _Packer(size, windows, max_padding, TaskContext.get().partitionId() << 36)
-        for part in parts(batches, 2 << 20):
+        for part in parts(batches, 1 << 20):
             ids, bounds = encoder.encode(part["text"])
             for doc_id, first, stop in zip(part["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                 number = stop - first

@@ -55,6 +55,14 @@ def _piece_starts(data: np.ndarray, bounds: np.ndarray, special: list[bytes]) ->
     return np.flatnonzero(cut)
 
 
+def _put(table: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """The table with values from ``at`` on; a larger one if they do not fit."""
+    if at + len(values) > len(table):
+        table = np.concatenate((table[:at], np.empty(len(table) + len(values), dtype=table.dtype)))
+    table[at : at + len(values)] = values
+    return table
+
+
 class Encoder:
     """Encodes batches; keeps the ids of pieces in a table of fixed size.
 
@@ -68,29 +76,32 @@ class Encoder:
 
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer), end_id
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Made once and filled in place: tables copied at every addition leave gaps in a worker's memory.
+        self.hashes, self.entries = np.zeros(_SLOTS, dtype=np.uint64), np.zeros(_SLOTS, dtype=np.int32)
+        self.first, self.length = np.empty(_MOST_IDS // 4, dtype=np.int64), np.empty(_MOST_IDS // 4, dtype=np.int32)
+        self.ids = np.empty(_MOST_IDS + _MOST_IDS // 8, dtype=np.uint32)
         self._clear()
 
     def _clear(self) -> None:
-        self.hashes = np.zeros(_SLOTS, dtype=np.uint64)
-        self.entries = np.zeros(_SLOTS, dtype=np.int32)
+        self.hashes.fill(0)
+        self.entries.fill(0)
         # Entry 0 is the end id.
-        self.first, self.length = np.zeros(1, dtype=np.int64), np.ones(1, dtype=np.int32)
-        self.ids = np.array([self.end_id], dtype=np.uint32)
+        self.known, self.used = 1, 1
+        self.first[0], self.length[0], self.ids[0] = 0, 1, self.end_id
 
     def _add(self, pieces: list[str]) -> None:
-        ids, lengths = [self.ids], []
         for at in range(0, len(pieces), 8192):
             found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[at : at + 8192], add_special_tokens=False)]
-            lengths += map(len, found)
-            ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
-        lengths = np.array(lengths, dtype=np.int32)
-        self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths))
-        self.length = np.concatenate((self.length, lengths))
-        self.ids = np.concatenate(ids)
+            lengths = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
+            ends = self.used + np.cumsum(lengths, dtype=np.int64)
+            self.first = _put(self.first, self.known, ends - lengths)
+            self.length = _put(self.length, self.known, lengths)
+            self.ids = _put(self.ids, self.used, np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+            self.known, self.used = self.known + len(found), int(ends[-1])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and where each text's ids start."""
-        if len(self.ids) > _MOST_IDS:
+        if self.used > _MOST_IDS:
             self._clear()
         data, bounds = text_bytes(column)
         starts = _piece_starts(data, bounds, self.special)
@@ -102,7 +113,7 @@ class Encoder:
             _, at, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
             new, raw = missing[at], data.tobytes()
             stops = np.append(starts[1:], len(data))
-            known = len(self.first)
+            known = self.known
             self._add([raw[a:b].decode() for a, b in zip(starts[new].tolist(), stops[new].tolist())])
             entries[missing] = known + which
             self.hashes[slots[new]], self.entries[slots[new]] = hashes[new], known + np.arange(len(new))
