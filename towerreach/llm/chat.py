@@ -4,7 +4,8 @@ The context of an example is all that came before in its conversation, and
 only the reply is trainable. Conversations can be very long, and writing each
 context out would take space with the square of their length. So an example's
 row holds its reply and the turns since the example before it; the rows before
-it, in order, are the rest of its context. ``expand_examples`` writes them out.
+it, in order, are the rest of its context. ``with_context`` puts it before each
+reply, as a trainer reads it.
 
 A turn is written ``<|im_start|>role``, a line break, the text, ``<|im_end|>``
 and a line break. Control strings inside a text get a backslash after their
@@ -118,17 +119,33 @@ def format_chat(conversations: DataFrame) -> DataFrame:
     return joined.select(*((F.col(c) + F.coalesce(moved[c], F.lit(0))).alias(c) if c in moved else c for c in names))
 
 
-def expand_examples(formatted: DataFrame) -> DataFrame:
-    """Examples written out: ``conv_id``, ``example``, ``prompt`` with the whole context, and ``reply``.
+def with_context(formatted: DataFrame) -> DataFrame:
+    """The rows of ``format_chat``, with all that came before in the conversation at the start of ``prompt``.
 
-    The result grows with the square of a conversation's length.
+    The result grows with the square of a conversation's length. The first
+    ``context_chars`` characters of a prompt are those of earlier rows.
     """
-    replies = formatted.where("reply is not null").select("conv_id", "example", F.col("place").alias("last"), F.col("prompt").alias("own"), "reply")
-    before = formatted.select(F.col("conv_id").alias("id"), "place", F.concat("prompt", F.coalesce("reply", F.lit(""))).alias("turns"))
-    both = replies.join(before, (F.col("conv_id").eqNullSafe(F.col("id"))) & (F.col("place") < F.col("last")), "left")
-    context = F.array_sort(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "turns"))))
-    joined = both.groupBy("conv_id", "example", "own", "reply").agg(F.array_join(F.transform(context, lambda x: x.turns), "").alias("context"))
-    return joined.select("conv_id", "example", F.concat("context", "own").alias("prompt"), "reply")
+    turns = F.concat("prompt", F.coalesce("reply", F.lit("")))
+    # Stretches of a conversation bound what one task puts together; earlier stretches are joined as a whole.
+    rows = formatted.withColumn("stretch", F.expr(f"context_chars div {_MOST_CHARS}"))
+    before = Window.partitionBy("conv_id", "stretch").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    near = rows.withColumn("prompt", F.concat(F.array_join(F.collect_list(turns).over(before), ""), "prompt"))
+    later = rows.where("stretch > 0").select("conv_id", "stretch").distinct()
+    texts = rows.select(F.col("conv_id").alias("_conv"), F.col("stretch").alias("_stretch"), F.struct("place", turns.alias("turns")).alias("_row"))
+    earlier = later.join(texts, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_stretch") < F.col("stretch"))).groupBy("conv_id", "stretch").agg(F.array_sort(F.collect_list("_row")).alias("_rows"))
+    heads = earlier.select(F.col("conv_id").alias("_conv"), F.col("stretch").alias("_stretch"), F.array_join(F.col("_rows.turns"), "").alias("_head"))
+    far = near.where("stretch > 0").join(heads, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("stretch") == F.col("_stretch")))
+    return near.where("stretch = 0").select(formatted.columns).unionByName(far.withColumn("prompt", F.concat("_head", "prompt")).select(formatted.columns))
+
+
+def without_context(examples: DataFrame) -> DataFrame:
+    """The rows of ``with_context`` with only the turns in ``prompt`` that earlier rows do not have."""
+    return examples.withColumn("prompt", F.expr("substring(prompt, int(context_chars) + 1)"))
+
+
+def expand_examples(formatted: DataFrame) -> DataFrame:
+    """Examples written out: ``conv_id``, ``example``, ``prompt`` with the whole context, and ``reply``."""
+    return with_context(formatted).where("reply is not null").select("conv_id", "example", "prompt", "reply")
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
